@@ -18,7 +18,6 @@ metadata-sized lists (dates, markets).
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,25 +33,22 @@ from hitwave.streaming.responses import ResponseIngest, read_response_stream
 from hitwave.streaming.topic import FileTopic, message_values
 
 
-@dataclass(frozen=True)
-class Params:
-    as_of: dt.date
-    market: str
-    artist: str | None
+def report_date(spark: SparkSession, tables_dir: str) -> dt.date:
+    """Default report date: the latest chart day of the snapshot."""
+    return tables.read_raw_tracks(spark, tables_dir).agg(F.max("fetch_date")).first()[0]
 
 
-def report_params(spark: SparkSession, tables_dir: str) -> Params:
-    """Default report date, market and artist for the snapshot in ``tables_dir``."""
-    raw = tables.read_raw_tracks(spark, tables_dir)
-    as_of = raw.agg(F.max("fetch_date")).first()[0]
+def default_artist(spark: SparkSession, tables_dir: str) -> str | None:
+    """Default artist: the one with the most snapshot rows (ties: smallest name)."""
     top = (
-        raw.where(F.col("artist_name").isNotNull())
+        tables.read_raw_tracks(spark, tables_dir)
+        .where(F.col("artist_name").isNotNull())
         .groupBy("artist_name")
         .count()
         .orderBy(F.col("count").desc(), F.col("artist_name").asc())
         .first()
     )
-    return Params(as_of=as_of, market=DEFAULT_MARKET, artist=None if top is None else top[0])
+    return None if top is None else top[0]
 
 
 def ingest_date(spark: SparkSession, tables_dir: str) -> dt.date:
@@ -183,30 +179,35 @@ def run_build_staging_tracks(spark, tables_dir):
     return spark.table(marts.staging_view)
 
 
-def _built_marts(spark, tables_dir, as_of=None) -> refresh.Marts:
-    raw = _raw(spark, tables_dir)
-    as_of = as_of or report_params(spark, tables_dir).as_of
-    marts = refresh.Marts(spark, run_dir(spark, "marts"))
-    marts.rebuild(raw, as_of)
-    return marts
+def _marts(spark) -> refresh.Marts:
+    return refresh.Marts(spark, run_dir(spark, "marts"))
 
 
 def run_build_top_tracks_mart(spark, tables_dir):
-    return _built_marts(spark, tables_dir).read_top_tracks()
+    marts = _marts(spark)
+    marts.build_top_tracks(marts.publish_staging(_raw(spark, tables_dir)))
+    return marts.read_top_tracks()
 
 
 def run_build_artist_stats_mart(spark, tables_dir):
-    return _built_marts(spark, tables_dir).read_artist_stats()
+    marts = _marts(spark)
+    marts.build_artist_stats(marts.publish_staging(_raw(spark, tables_dir)))
+    return marts.read_artist_stats()
 
 
 def run_build_artist_momentum_mart(spark, tables_dir):
-    return _built_marts(spark, tables_dir).read_momentum()
+    marts = _marts(spark)
+    marts.build_momentum(marts.publish_staging(_raw(spark, tables_dir)), report_date(spark, tables_dir))
+    return marts.read_momentum()
 
 
 def run_refresh_marts_one_day(spark, tables_dir):
-    """Build the marts, then refresh only the report date from the current snapshot."""
-    as_of = report_params(spark, tables_dir).as_of
-    marts = _built_marts(spark, tables_dir, as_of)
+    """Build the dated marts, then refresh only the report date from the current snapshot."""
+    as_of = report_date(spark, tables_dir)
+    marts = _marts(spark)
+    staging = marts.publish_staging(_raw(spark, tables_dir))
+    marts.build_top_tracks(staging)
+    marts.build_artist_stats(staging)
     marts.refresh_day(_raw(spark, tables_dir), as_of, f"{marts.path}/refresh-work")
     return marts.read_top_tracks()
 
@@ -219,7 +220,7 @@ def run_momentum_history(spark, tables_dir):
 
 
 def run_publish_track_messages(spark, tables_dir):
-    as_of = report_params(spark, tables_dir).as_of
+    as_of = report_date(spark, tables_dir)
     topic = FileTopic(spark, f"{run_dir(spark, 'topic')}/topic")
     topic.publish(message_values(_raw(spark, tables_dir), as_of))
     return topic.read().select("value")
@@ -267,40 +268,39 @@ def run_daily_kpis(spark, tables_dir):
     raw = tables.read_raw_tracks_or_none(spark, tables_dir)
     if raw is None:
         return reports.daily_kpis(None, dt.date.today(), spark)
-    return reports.daily_kpis(raw, report_params(spark, tables_dir).as_of)
+    return reports.daily_kpis(raw, report_date(spark, tables_dir))
 
 
 def run_daily_kpis_approx(spark, tables_dir):
-    return reports.daily_kpis_approx(_raw(spark, tables_dir), report_params(spark, tables_dir).as_of)
+    return reports.daily_kpis_approx(_raw(spark, tables_dir), report_date(spark, tables_dir))
 
 
 def run_top_artists_global(spark, tables_dir):
-    return reports.top_artists(_raw(spark, tables_dir), report_params(spark, tables_dir).as_of)
+    return reports.top_artists(_raw(spark, tables_dir), report_date(spark, tables_dir))
 
 
 def run_top_artists_market(spark, tables_dir):
-    p = report_params(spark, tables_dir)
-    return reports.top_artists(_raw(spark, tables_dir), p.as_of, p.market)
+    return reports.top_artists(_raw(spark, tables_dir), report_date(spark, tables_dir), DEFAULT_MARKET)
 
 
 def run_top_artists_per_market(spark, tables_dir):
-    return reports.top_artists_per_market(_raw(spark, tables_dir), report_params(spark, tables_dir).as_of)
+    return reports.top_artists_per_market(_raw(spark, tables_dir), report_date(spark, tables_dir))
 
 
 def run_top_tracks_global(spark, tables_dir):
-    as_of = report_params(spark, tables_dir).as_of
+    as_of = report_date(spark, tables_dir)
     return reports.top_tracks_global(reports.top_tracks_of_day(_raw(spark, tables_dir), as_of), as_of)
 
 
 def run_top_tracks_market(spark, tables_dir):
-    p = report_params(spark, tables_dir)
-    top = reports.top_tracks_of_day(_raw(spark, tables_dir), p.as_of)
-    return reports.top_tracks_market(top, p.as_of, p.market)
+    as_of = report_date(spark, tables_dir)
+    top = reports.top_tracks_of_day(_raw(spark, tables_dir), as_of)
+    return reports.top_tracks_market(top, as_of, DEFAULT_MARKET)
 
 
 def run_market_popularity(spark, tables_dir):
     return reports.market_popularity(
-        _raw(spark, tables_dir), tables.read_markets(spark, tables_dir), report_params(spark, tables_dir).as_of
+        _raw(spark, tables_dir), tables.read_markets(spark, tables_dir), report_date(spark, tables_dir)
     )
 
 
@@ -313,32 +313,32 @@ def _momentum(spark, tables_dir, as_of):
 
 
 def run_momentum_global(spark, tables_dir):
-    as_of = report_params(spark, tables_dir).as_of
+    as_of = report_date(spark, tables_dir)
     return reports.momentum_global(_momentum(spark, tables_dir, as_of))
 
 
 def run_momentum_market(spark, tables_dir):
-    p = report_params(spark, tables_dir)
-    return reports.momentum_market(_momentum(spark, tables_dir, p.as_of), p.market)
+    as_of = report_date(spark, tables_dir)
+    return reports.momentum_market(_momentum(spark, tables_dir, as_of), DEFAULT_MARKET)
 
 
 def run_momentum_leaders_per_market(spark, tables_dir):
-    as_of = report_params(spark, tables_dir).as_of
+    as_of = report_date(spark, tables_dir)
     return reports.momentum_leaders_per_market(_momentum(spark, tables_dir, as_of))
 
 
 def run_artist_market_presence(spark, tables_dir):
-    return reports.artist_market_presence(_raw(spark, tables_dir), report_params(spark, tables_dir).as_of)
+    return reports.artist_market_presence(_raw(spark, tables_dir), report_date(spark, tables_dir))
 
 
 def run_artist_market_pivot(spark, tables_dir):
-    presence = reports.artist_market_presence(_raw(spark, tables_dir), report_params(spark, tables_dir).as_of)
+    presence = reports.artist_market_presence(_raw(spark, tables_dir), report_date(spark, tables_dir))
     return reports.artist_market_pivot(presence)
 
 
 def run_artist_market_matrix_all(spark, tables_dir):
     """The artist-by-market matrix with a column for every market charted that day."""
-    as_of = report_params(spark, tables_dir).as_of
+    as_of = report_date(spark, tables_dir)
     raw = _raw(spark, tables_dir)
     # The market codes of one day: a metadata-sized list.
     codes = sorted(
@@ -348,7 +348,7 @@ def run_artist_market_matrix_all(spark, tables_dir):
 
 
 def run_popularity_distribution(spark, tables_dir):
-    return reports.popularity_distribution(_raw(spark, tables_dir), report_params(spark, tables_dir).as_of)
+    return reports.popularity_distribution(_raw(spark, tables_dir), report_date(spark, tables_dir))
 
 
 def run_popularity_distribution_daily(spark, tables_dir):
@@ -364,16 +364,15 @@ def run_distinct_tracks_daily_approx(spark, tables_dir):
 
 
 def run_top_albums_global(spark, tables_dir):
-    return reports.top_albums(_raw(spark, tables_dir), report_params(spark, tables_dir).as_of)
+    return reports.top_albums(_raw(spark, tables_dir), report_date(spark, tables_dir))
 
 
 def run_top_albums_market(spark, tables_dir):
-    p = report_params(spark, tables_dir)
-    return reports.top_albums(_raw(spark, tables_dir), p.as_of, p.market)
+    return reports.top_albums(_raw(spark, tables_dir), report_date(spark, tables_dir), DEFAULT_MARKET)
 
 
 def run_top_albums_per_market(spark, tables_dir):
-    return reports.top_albums_per_market(_raw(spark, tables_dir), report_params(spark, tables_dir).as_of)
+    return reports.top_albums_per_market(_raw(spark, tables_dir), report_date(spark, tables_dir))
 
 
 def run_artist_list(spark, tables_dir):
@@ -381,12 +380,12 @@ def run_artist_list(spark, tables_dir):
 
 
 def run_artist_timeline_global(spark, tables_dir):
-    return reports.artist_timeline(_raw(spark, tables_dir), report_params(spark, tables_dir).artist)
+    return reports.artist_timeline(_raw(spark, tables_dir), default_artist(spark, tables_dir))
 
 
 def run_artist_timeline_market(spark, tables_dir):
-    p = report_params(spark, tables_dir)
-    return reports.artist_timeline(_raw(spark, tables_dir), p.artist, p.market)
+    artist = default_artist(spark, tables_dir)
+    return reports.artist_timeline(_raw(spark, tables_dir), artist, DEFAULT_MARKET)
 
 
 def run_artist_timelines(spark, tables_dir):
@@ -395,16 +394,20 @@ def run_artist_timelines(spark, tables_dir):
 
 def run_report_readiness(spark, tables_dir):
     """Readiness flags for the single-market view of the default market and artist."""
-    p = report_params(spark, tables_dir)
+    as_of = report_date(spark, tables_dir)
+    artist = default_artist(spark, tables_dir)
     raw = _raw(spark, tables_dir)
-    movers = reports.momentum_market(_momentum(spark, tables_dir, p.as_of), p.market)
-    return reports.report_readiness(movers, reports.artist_timeline(raw, p.artist, p.market))
+    movers = reports.momentum_market(_momentum(spark, tables_dir, as_of), DEFAULT_MARKET)
+    return reports.report_readiness(movers, reports.artist_timeline(raw, artist, DEFAULT_MARKET))
 
 
 def run_dashboard_render(spark, tables_dir):
     """Every panel of the all-markets dashboard page as (panel, row_json) rows."""
-    p = report_params(spark, tables_dir)
     frames = dashboard.render(
-        _raw(spark, tables_dir), tables.read_markets(spark, tables_dir), p.as_of, None, p.artist
+        _raw(spark, tables_dir),
+        tables.read_markets(spark, tables_dir),
+        report_date(spark, tables_dir),
+        None,
+        default_artist(spark, tables_dir),
     )
     return dashboard.render_long(frames)

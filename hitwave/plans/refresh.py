@@ -124,13 +124,25 @@ class Marts:
         staging.createOrReplaceTempView(self.staging_view)
         return staging
 
-    def rebuild(self, raw: DataFrame, as_of: dt.date) -> None:
-        """Rebuild all marts from the snapshot, replacing the previous build."""
-        staging = self.publish_staging(raw)
+    def build_top_tracks(self, staging: DataFrame) -> None:
+        """Rebuild the top-tracks mart, replacing the previous build."""
         self.top_tracks.create(models.top_tracks_mart(staging))
+
+    def build_artist_stats(self, staging: DataFrame) -> None:
+        """Rebuild the artist-statistics mart, replacing the previous build."""
         self.artist_stats.create(models.artist_stats_mart(staging))
+
+    def build_momentum(self, staging: DataFrame, as_of: dt.date) -> None:
+        """Rebuild the momentum mart of ``as_of``, replacing the previous build."""
         models.artist_momentum_mart(staging, as_of).write.mode("overwrite").parquet(self.momentum_path)
 
+    def rebuild(self, raw: DataFrame, as_of: dt.date) -> None:
+        """Rebuild all marts from the snapshot, replacing the previous build."""
+        staging = self.publish_staging(raw)
+        self.build_top_tracks(staging)
+        self.build_artist_stats(staging)
+        self.build_momentum(staging, as_of)
+
     def refresh_day(self, raw: DataFrame, as_of: dt.date, work_path: str) -> None:
         """Rewrite only the ``as_of`` date of the dated marts from that date's rows."""
         day = raw.where(F.col("fetch_date") == F.lit(as_of).cast("date"))
