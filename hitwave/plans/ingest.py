@@ -56,12 +56,7 @@ BATCH_COLUMNS = [
 
 def parse_bodies(responses: DataFrame) -> DataFrame:
     """Add ``_body`` (parsed with the explicit body schema), ``status`` and ``n_items``."""
-    parsed = F.from_json(
-        F.col("body"),
-        schemas.RESPONSE_BODY,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
-    )
-    out = responses.withColumn("_body", parsed)
+    out = responses.withColumn("_body", _parse(F.col("body")))
     corrupt = F.col("_body._corrupt_record").isNotNull()
     items = F.col("_body.tracks.items")
     # Only bodies that failed the schema or carry no tracks object are looked at again.
@@ -91,10 +86,17 @@ def validate_responses(responses: DataFrame) -> DataFrame:
 
 
 def quarantine(responses: DataFrame) -> DataFrame:
-    """Landed responses that cannot be ingested, with their status and body."""
+    """Landed responses that cannot be ingested, with their status and body.
+
+    Bodies are classified on small projected rows first; only the bad responses'
+    bodies are then fetched by joining their ids back (a small, usually broadcast
+    side), so good bodies are neither parsed twice nor shuffled.
+    """
+    bad = validate_responses(responses).where(F.col("status") != STATUS_OK).select(
+        "response_id", "status"
+    )
     return (
-        parse_bodies(responses)
-        .where(F.col("status") != STATUS_OK)
+        responses.join(bad, "response_id", "inner")
         .select(
             "response_id", "country", "fetch_date", "query_idx", "run_at", "fetched_at", "status", "body"
         )
@@ -146,15 +148,27 @@ def _item_fields(item: Column) -> list[Column]:
     ]
 
 
-def flatten_hits(parsed: DataFrame, per_query: int | None = None) -> DataFrame:
-    """One row per non-null item of ok bodies: envelope, ``item_pos`` and chart fields.
+def _parse(body: Column) -> Column:
+    return F.from_json(
+        body,
+        schemas.RESPONSE_BODY,
+        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
+    )
+
+
+def flatten_hits(responses: DataFrame, per_query: int | None = None) -> DataFrame:
+    """One row per non-null item of usable bodies: envelope, ``item_pos`` and chart fields.
 
     ``item_pos`` is the 0-based position in the items array, null items counted.
-    With ``per_query`` set, positions from ``per_query`` on are skipped.
+    With ``per_query`` set, positions from ``per_query`` on are skipped.  A body whose
+    JSON is invalid, carries a top-level ``error`` or has no ``tracks.items`` array has
+    NULL items and yields no hits.  Each body is parsed once, in its own projection;
+    the explode and the filters after it only read the parsed column.
     """
-    ok = parsed.where(F.col("status") == STATUS_OK)
-    exploded = ok.select(
-        *ENVELOPE, F.posexplode(F.col("_body.tracks.items")).alias("item_pos", "_item")
+    parsed = responses.select(*ENVELOPE, _parse(F.col("body")).alias("_body"))
+    usable = F.when(F.col("_body.error").isNull(), F.col("_body.tracks.items"))
+    exploded = parsed.select(
+        *ENVELOPE, F.posexplode_outer(usable).alias("item_pos", "_item")
     )
     exploded = exploded.where(F.col("_item").isNotNull())
     if per_query is not None:
@@ -166,7 +180,7 @@ def flatten_hits(parsed: DataFrame, per_query: int | None = None) -> DataFrame:
 
 def search_flatten(responses: DataFrame) -> DataFrame:
     """Flattened hits of every valid landed response, each response_id once."""
-    hits = flatten_hits(parse_bodies(responses))
+    hits = flatten_hits(responses)
     return hits.dropDuplicates(["response_id", "item_pos"])
 
 
@@ -182,7 +196,7 @@ def dedup_rank(
     ids form one group.  rank counts kept hits from 0 in that order; hits with rank
     >= per_market are dropped.
     """
-    hits = flatten_hits(parse_bodies(latest_runs(responses)), per_query)
+    hits = flatten_hits(latest_runs(responses), per_query)
     first = hits.groupBy("fetch_date", "country", "track_id").agg(
         F.min(
             F.struct(

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitwave.config import TOP_TRACKS_PER_MARKET
@@ -110,34 +110,32 @@ def artist_momentum_mart(staging: DataFrame, as_of: dt.date) -> DataFrame:
 def momentum_history(staging: DataFrame) -> DataFrame:
     """The momentum mart for every chart day at once, tagged with its fetch_date.
 
-    Daily means are aggregated once; each day is joined with the previous calendar
-    day of the same (country, artist).  Both sides are aggregates, far smaller than
-    the snapshot.
+    Daily means are aggregated once (partial aggregation before the shuffle); a
+    window over each (country, artist) series, ordered by day, then looks one row
+    back and keeps it only when it is the previous calendar day.  A window partition
+    holds one row per chart day of one artist in one market, however many raw rows
+    that artist has.
     """
     daily = staging.groupBy("fetch_date", "country", "artist_name").agg(
         mean_1dp("popularity").alias("pop_today")
     )
-    today = daily.alias("t")
-    previous = daily.select(
-        F.date_add("fetch_date", 1).alias("fetch_date"),
-        F.col("country"),
-        F.col("artist_name"),
-        F.col("pop_today").alias("pop_yesterday"),
-    ).alias("y")
-    joined = today.join(
-        previous,
-        on=[
-            F.col("t.fetch_date") == F.col("y.fetch_date"),
-            F.col("t.country") == F.col("y.country"),
-            F.col("t.artist_name").eqNullSafe(F.col("y.artist_name")),
-        ],
-        how="left",
+    w = Window.partitionBy("country", "artist_name").orderBy("fetch_date")
+    previous_day = F.lag("fetch_date", 1).over(w)
+    previous_pop = F.lag("pop_today", 1).over(w)
+    with_previous = daily.select(
+        "fetch_date",
+        "country",
+        "artist_name",
+        "pop_today",
+        F.when(previous_day == F.date_sub(F.col("fetch_date"), 1), previous_pop).alias(
+            "pop_yesterday"
+        ),
     )
-    return joined.select(
-        F.col("t.fetch_date").alias("fetch_date"),
-        F.col("t.country").alias("country"),
-        F.col("t.artist_name").alias("artist_name"),
-        F.col("t.pop_today").alias("pop_today"),
-        F.col("y.pop_yesterday").alias("pop_yesterday"),
-        _momentum(F.col("t.pop_today"), F.col("y.pop_yesterday")).alias("momentum_score"),
+    return with_previous.select(
+        "fetch_date",
+        "country",
+        "artist_name",
+        "pop_today",
+        "pop_yesterday",
+        _momentum(F.col("pop_today"), F.col("pop_yesterday")).alias("momentum_score"),
     )
