@@ -137,7 +137,7 @@ def run_insert_if_absent(spark, tables_dir):
     work = run_dir(spark, "insert")
     store = _store_copy(spark, tables_dir, work)
     batch = ingest.ingest(tables.read_search_responses(spark, tables_dir), as_of)
-    store.insert_if_absent(batch)
+    store.insert_if_absent(batch, f"{work}/insert")
     return _stored_rows(store)
 
 

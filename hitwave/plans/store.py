@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hitwave import schemas
+from hitwave.sources.marks import HighWaterMark
 
 OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
@@ -202,17 +203,25 @@ class TrackStore(PartitionedTable):
 
     def next_id(self) -> int:
         """The first unused surrogate id (ids only grow)."""
-        top = self.read().agg(F.max("id")).first()[0]
-        return 1 if top is None else int(top) + 1
+        top = HighWaterMark(self.spark, self.path).current(self.read(), "id")
+        return 1 if top is None else top + 1
 
-    def conform(self, batch: DataFrame) -> DataFrame:
-        """Batch rows in table shape: new surrogate ids and the write time."""
+    def conform(self, batch: DataFrame, work_path: str) -> DataFrame:
+        """Batch rows in table shape: new surrogate ids and the write time.
+
+        The rows are staged under ``work_path`` so the ids are fixed once, and the
+        greatest id is recorded as the store's new high-water mark.
+        """
         base = self.next_id()
-        return batch.select(
+        rows = batch.select(
             (F.lit(base) + F.monotonically_increasing_id()).alias("id"),
             *[c for c in schemas.RAW_TRACK_FIELDS],
             F.localtimestamp().alias("fetched_at"),
         )
+        rows.write.mode("overwrite").parquet(work_path)
+        staged = self.spark.read.schema(rows.schema).parquet(work_path)
+        HighWaterMark(self.spark, self.path).record(staged.agg(F.max("id")).first()[0])
+        return staged
 
     def replace_batch(self, batch: DataFrame, requested: DataFrame, work_path: str) -> None:
         """Make each requested (fetch_date, country) slice hold exactly its batch rows.
@@ -221,10 +230,12 @@ class TrackStore(PartitionedTable):
         Rows of other markets on the same days keep their ids and write times.
         """
         self.replace_slices(
-            self.conform(batch), requested.select("fetch_date", "country"), work_path
+            self.conform(batch, f"{work_path}/batch"),
+            requested.select("fetch_date", "country"),
+            f"{work_path}/merged",
         )
 
-    def insert_if_absent(self, batch: DataFrame) -> None:
+    def insert_if_absent(self, batch: DataFrame, work_path: str) -> None:
         """Append batch rows whose key is new; existing rows and earlier batch rows win.
 
         Rows with a NULL track_id never match a key and are always added.  Batch order
@@ -241,7 +252,7 @@ class TrackStore(PartitionedTable):
         new_keyed = winners.join(stored, key, "left_anti")
         nulls = batch.where(F.col("track_id").isNull())
         additions = new_keyed.unionByName(nulls.select(*new_keyed.columns))
-        self.append(self.conform(additions))
+        self.append(self.conform(additions, work_path))
 
 
 def ensure_date(value: dt.date | str) -> dt.date:

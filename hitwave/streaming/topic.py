@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hitwave import schemas
 from hitwave.functions.messages import encode_message
+from hitwave.sources.marks import HighWaterMark
 
 
 def message_values(raw: DataFrame, as_of: dt.date) -> DataFrame:
@@ -73,8 +74,9 @@ class FileTopic:
         Offsets continue after the topic's greatest offset; each write task takes a
         partition number, the way an unkeyed producer spreads messages.
         """
-        top = self.read().agg(F.max("offset")).first()[0]
-        base = 0 if top is None else int(top) + 1
+        mark = HighWaterMark(self.spark, self.path)
+        top = mark.current(self.read(), "offset")
+        base = 0 if top is None else top + 1
         out = values.select(
             F.pmod(F.spark_partition_id(), F.lit(self.partitions)).cast("int").alias("partition"),
             (F.lit(base) + F.monotonically_increasing_id()).alias("offset"),
@@ -82,6 +84,8 @@ class FileTopic:
             F.col("value"),
         )
         out.write.mode("append").parquet(self.path)
+        written = self.read().where(F.col("offset") >= base).agg(F.max("offset")).first()[0]
+        mark.record(written)
 
 
 def publish_to_kafka(values: DataFrame, bootstrap_servers: str, topic: str) -> None:

@@ -36,6 +36,7 @@ def test_replace_slice_is_idempotent(spark, scratch):
     assert rows.where((F.col("country") == "FR") & (F.col("fetch_date") == AS_OF)).count() == 1
     assert rows.where(F.col("country") == "US").count() == 5
     assert rows.select("id").distinct().count() == 8
+    assert store.next_id() > rows.agg(F.max("id")).first()[0]
 
 
 def test_empty_batch_clears_only_its_slice(spark, scratch):
@@ -56,7 +57,7 @@ def test_clearing_every_slice_of_a_day_empties_the_day(spark, scratch):
 
 def test_insert_if_absent_keeps_stored_rows(spark, scratch):
     store = _store(spark, scratch)
-    store.insert_if_absent(_batch(spark, [(AS_OF, "FR", 0, "t1", "Alpha", "Ana", "One", 1, 55)]))
+    store.insert_if_absent(_batch(spark, [(AS_OF, "FR", 0, "t1", "Alpha", "Ana", "One", 1, 55)]), f"{scratch}/i")
     rows = store.read()
     assert rows.count() == 11
     kept = rows.where((F.col("track_id") == "t1") & (F.col("country") == "FR") & (F.col("fetch_date") == AS_OF))
@@ -69,9 +70,9 @@ def test_insert_if_absent_always_adds_null_ids(spark, scratch):
         spark,
         [(AS_OF, "FR", 0, None, "x", "y", "z", 1, 60), (AS_OF, "FR", 1, None, "x", "y", "z", 1, 61)],
     )
-    store.insert_if_absent(nulls)
+    store.insert_if_absent(nulls, f"{scratch}/i1")
     assert store.read().count() == 13
-    store.insert_if_absent(nulls)
+    store.insert_if_absent(nulls, f"{scratch}/i2")
     assert store.read().count() == 15
 
 
@@ -81,6 +82,6 @@ def test_insert_if_absent_first_batch_row_wins(spark, scratch):
         spark,
         [(AS_OF, "GB", 3, "t7", "late", "a", "b", 1, 60), (AS_OF, "GB", 1, "t7", "early", "a", "b", 1, 70)],
     )
-    store.insert_if_absent(batch)
+    store.insert_if_absent(batch, f"{scratch}/i")
     added = store.read().where(F.col("track_id") == "t7").collect()
     assert [(r.track_name, r.popularity) for r in added] == [("early", 70)]
