@@ -1,13 +1,13 @@
 """Stored tables: the raw_tracks snapshot and the marts, as partitioned Parquet tables.
 
-A :class:`PartitionedTable` is a Parquet folder partitioned by its slice columns and
-registered in the session catalog, so a job can replace whole slices the way the
-snapshot semantics require:
-
-* ``replace_slices`` overwrites exactly the slices present in a batch (dynamic
-  partition overwrite) and clears requested slices the batch leaves empty (a static
-  ``INSERT OVERWRITE ... PARTITION`` with no rows).  Other slices are never touched,
-  and rerunning with the same batch gives the same table.
+A :class:`PartitionedTable` is a Parquet folder partitioned by its slice columns, so
+a job can replace whole slices the way the snapshot semantics require:
+
+* ``replace_slices`` overwrites exactly the partitions a batch touches (dynamic
+  partition overwrite) and empties touched partitions left without rows (a static
+  ``INSERT OVERWRITE ... PARTITION`` with no rows, through the session catalog).
+  Other partitions are never touched, and rerunning with the same batch gives the
+  same table.
 * ``append`` adds rows; ``insert_if_absent`` on :class:`TrackStore` appends only
   rows whose (track_id, country, fetch_date) key is new.
 
@@ -19,10 +19,9 @@ explicit schema, so filters on the slice columns prune partitions.
 
 from __future__ import annotations
 
-import contextlib
 import datetime as dt
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,19 +30,6 @@ from pyspark.sql import types as T
 from hitwave import schemas
 from hitwave.sources.marks import HighWaterMark
 
-OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
-
-
-@contextlib.contextmanager
-def _overwrite_mode(spark: SparkSession, mode: str) -> Iterator[None]:
-    previous = spark.conf.get(OVERWRITE_MODE, "static")
-    spark.conf.set(OVERWRITE_MODE, mode)
-    try:
-        yield
-    finally:
-        spark.conf.set(OVERWRITE_MODE, previous)
-
-
 def _sql_literal(value, data_type: T.DataType) -> str:
     if isinstance(data_type, T.DateType):
         return f"DATE '{value.isoformat()}'"
@@ -88,14 +74,12 @@ class PartitionedTable:
         return out
 
     def create(self, rows: DataFrame) -> PartitionedTable:
-        """Write ``rows`` as the whole table (replacing any previous build) and register it."""
+        """Write ``rows`` as the whole table, replacing any previous build."""
         (
             self._rebalanced(rows)
             .write.mode("overwrite")
-            .format("parquet")
             .partitionBy(*self.partition_by)
-            .option("path", self.path)
-            .saveAsTable(self.name)
+            .parquet(self.path)
         )
         return self
 
@@ -113,7 +97,11 @@ class PartitionedTable:
         return self.create(self.spark.createDataFrame([], self.schema))
 
     def attach(self) -> PartitionedTable:
-        """Register an existing folder written by :meth:`create` in this session's catalog."""
+        """Register the table folder in the session catalog, with its current partitions.
+
+        Only emptying a partition needs the catalog (a static ``INSERT OVERWRITE``);
+        all other reads and writes go through the folder.
+        """
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
         parts = ", ".join(f"`{c}`" for c in self.partition_by)
         self.spark.sql(
@@ -133,8 +121,13 @@ class PartitionedTable:
     # ----------------------------------------------------------------- writes
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        cols = self.data_columns + self.partition_by
-        self._rebalanced(rows).select(*cols).write.insertInto(self.name, overwrite=overwrite)
+        """Append rows, or replace exactly the partitions they hold (dynamic overwrite)."""
+        writer = self._rebalanced(rows).write.partitionBy(*self.partition_by)
+        if overwrite:
+            writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        else:
+            writer = writer.mode("append")
+        writer.parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to their slices."""
@@ -142,6 +135,7 @@ class PartitionedTable:
 
     def _clear(self, values: tuple) -> None:
         """Empty one partition (a static overwrite with no rows)."""
+        self.attach()
         types = {f.name: f.dataType for f in self.schema.fields}
         empty_select = ", ".join(
             f"CAST(NULL AS {types[c].simpleString()}) AS `{c}`" for c in self.data_columns
@@ -181,8 +175,7 @@ class PartitionedTable:
         merged = kept.unionByName(self._ordered(rows))
         merged.write.mode("overwrite").parquet(work_path)
         staged = self.spark.read.schema(self.schema).parquet(work_path)
-        with _overwrite_mode(self.spark, "dynamic"):
-            self._insert(staged, overwrite=True)
+        self._insert(staged, overwrite=True)
         present = {tuple(r) for r in staged.select(*self.partition_by).distinct().collect()}
         for values in touched:
             if values not in present:
