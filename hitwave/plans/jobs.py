@@ -216,6 +216,15 @@ def run_momentum_history(spark, tables_dir):
     return models.momentum_history(models.staging_tracks(_raw(spark, tables_dir)))
 
 
+def run_track_lifecycle(spark, tables_dir):
+    return models.track_lifecycle(models.staging_tracks(_raw(spark, tables_dir)))
+
+
+def run_artist_rising_streaks(spark, tables_dir):
+    history = models.momentum_history(models.staging_tracks(_raw(spark, tables_dir)))
+    return models.artist_rising_streaks(history)
+
+
 # ------------------------------------------------------------------------ topic
 
 

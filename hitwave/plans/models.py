@@ -139,3 +139,60 @@ def momentum_history(staging: DataFrame) -> DataFrame:
         "pop_yesterday",
         _momentum(F.col("pop_today"), F.col("pop_yesterday")).alias("momentum_score"),
     )
+
+
+def track_lifecycle(staging: DataFrame, n: int = TOP_TRACKS_PER_MARKET) -> DataFrame:
+    """Chart life of every track in every market over all history.
+
+    Per (track_id, country): first and last chart day, days charted, best score, days
+    in the market's top ten and best top-ten rank (NULL when never in the top ten).
+    Both sides of the final join are aggregates keyed by (track_id, country).
+    """
+    charted = staging.groupBy("track_id", "country").agg(
+        F.min("fetch_date").alias("first_date"),
+        F.max("fetch_date").alias("last_date"),
+        F.countDistinct("fetch_date").cast("long").alias("days_charted"),
+        F.max("popularity").alias("best_popularity"),
+    )
+    ranked = top_n_per_group(staging, ["fetch_date", "country"], top_tracks_order(), n)
+    in_top = ranked.groupBy("track_id", "country").agg(
+        F.countDistinct("fetch_date").cast("long").alias("days_in_top10"),
+        F.min("rank").alias("best_rank"),
+    )
+    return charted.join(in_top, ["track_id", "country"], "left").select(
+        "track_id",
+        "country",
+        "first_date",
+        "last_date",
+        "days_charted",
+        "best_popularity",
+        F.coalesce(F.col("days_in_top10"), F.lit(0)).cast("long").alias("days_in_top10"),
+        "best_rank",
+    )
+
+
+def artist_rising_streaks(momentum: DataFrame) -> DataFrame:
+    """Longest run of consecutive calendar days with positive momentum per (country, artist).
+
+    ``momentum`` is :func:`momentum_history`.  Rising days of one series are numbered
+    in date order; within an unbroken run, day minus number is constant, which labels
+    the run.  A window partition holds one artist-market series (one row per day).
+    Returns the longest run's length and last day (the latest of equally long runs).
+    """
+    rising = momentum.where(F.col("momentum_score") > 0)
+    w = Window.partitionBy("country", "artist_name").orderBy("fetch_date")
+    labelled = rising.withColumn(
+        "_run", F.date_sub(F.col("fetch_date"), F.row_number().over(w).cast("int"))
+    )
+    runs = labelled.groupBy("country", "artist_name", "_run").agg(
+        F.count(F.lit(1)).alias("streak_days"), F.max("fetch_date").alias("streak_end")
+    )
+    best = runs.groupBy("country", "artist_name").agg(
+        F.max(F.struct("streak_days", "streak_end")).alias("_best")
+    )
+    return best.select(
+        "country",
+        "artist_name",
+        F.col("_best.streak_days").cast("long").alias("longest_streak"),
+        F.col("_best.streak_end").alias("streak_end"),
+    )
