@@ -7,6 +7,6 @@ message feed with Structured Streaming.  Every operation is a plain function ove
 Spark DataFrames; the I/O helpers sit in :mod:`hitwave.sources`.
 """
 
-from hitwave.config import REFERENCE_MARKETS
+from hitwave.config import DASHBOARD_MARKETS
 
-__all__ = ["REFERENCE_MARKETS"]
+__all__ = ["DASHBOARD_MARKETS"]

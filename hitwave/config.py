@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 # The five markets the chart dashboard shows in its matrix and box plot.
-REFERENCE_MARKETS = ("BR", "FR", "GB", "JP", "US")
+DASHBOARD_MARKETS = ("BR", "FR", "GB", "JP", "US")
 
 # Ingestion limits: hits kept per search query and chart rows kept per market and day.
 PER_QUERY = 10

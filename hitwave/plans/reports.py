@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitwave.config import (
-    REFERENCE_MARKETS,
+    DASHBOARD_MARKETS,
     TOP_ALBUMS,
     TOP_ARTISTS,
     TOP_MOMENTUM,
@@ -194,9 +194,9 @@ def market_popularity_daily(raw: DataFrame, markets: DataFrame) -> DataFrame:
 
 
 def popularity_distribution(
-    raw: DataFrame, as_of: dt.date, markets: Sequence[str] = REFERENCE_MARKETS
+    raw: DataFrame, as_of: dt.date, markets: Sequence[str] = DASHBOARD_MARKETS
 ) -> DataFrame:
-    """Box-plot summary of raw scores per reference market on the report date."""
+    """Box-plot summary of raw scores per dashboard market on the report date."""
     rows = day_slice(raw, as_of).where(F.col("country").isin(list(markets)))
     return box_summary(rows, ["country"], "popularity")
 
@@ -311,7 +311,7 @@ def artist_market_presence(
 
 
 def artist_market_pivot(
-    presence: DataFrame, markets: Sequence[str] = REFERENCE_MARKETS
+    presence: DataFrame, markets: Sequence[str] = DASHBOARD_MARKETS
 ) -> DataFrame:
     """Artist-by-market matrix over the given market codes; absent cells are NULL."""
     markets = list(markets)
