@@ -42,9 +42,8 @@ def parse_message(value: Column) -> Column:
 def reject_reason(value: Column, parsed: Column) -> Column:
     """NULL for an accepted message, else why the feed refuses it."""
     keys = F.json_object_keys(value)
-    has_all = F.forall(
-        F.array(*[F.lit(k) for k in MESSAGE_FIELDS]), lambda k: F.array_contains(keys, k)
-    )
+    required = F.array(*[F.lit(k) for k in MESSAGE_FIELDS])
+    has_all = F.size(F.array_intersect(keys, required)) == len(MESSAGE_FIELDS)
     return (
         F.when(keys.isNull(), F.lit(REASON_INVALID_JSON))
         .when(~has_all, F.lit(REASON_MISSING_KEY))
