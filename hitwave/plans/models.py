@@ -21,15 +21,6 @@ from hitwave.functions.numeric import mean_1dp, minutes_2dp
 from hitwave.functions.text import trim_spaces
 from hitwave.operators.topn import top_n_per_group
 
-STAGING_COLUMNS = [
-    "track_id",
-    "track_name",
-    "artist_name",
-    "country",
-    "popularity",
-    "duration_min",
-    "fetch_date",
-]
 TOP_TRACKS_COLUMNS = ["fetch_date", "country", "track_name", "artist_name", "popularity", "rank"]
 ARTIST_STATS_COLUMNS = [
     "fetch_date",

@@ -19,7 +19,6 @@ explicit schema, so filters on the slice columns prune partitions.
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 from collections.abc import Sequence
 
@@ -246,7 +245,3 @@ class TrackStore(PartitionedTable):
         nulls = batch.where(F.col("track_id").isNull())
         additions = new_keyed.unionByName(nulls.select(*new_keyed.columns))
         self.append(self.conform(additions, work_path))
-
-
-def ensure_date(value: dt.date | str) -> dt.date:
-    return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
