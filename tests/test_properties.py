@@ -70,8 +70,9 @@ def test_message_codec_round_trips(spark, rows):
 
 
 @settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(values=st.lists(st.one_of(st.none(), st.integers(0, 1000)), min_size=1, max_size=30))
+@given(values=st.lists(st.one_of(st.none(), st.integers(0, 999)), min_size=1, max_size=30))
 def test_rounded_mean_is_exact(spark, values):
+    """Any mean of values that fits decimal(4,1) rounds exactly, halves away from zero."""
     from decimal import ROUND_HALF_UP, Decimal
 
     df = spark.createDataFrame([(v,) for v in values], "v int")
