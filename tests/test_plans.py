@@ -60,3 +60,17 @@ def test_global_top_n_uses_take_ordered(spark, data_root):
     raw = tables.read_raw_tracks(spark, str(data_root / "sf0.01"))
     plan = reports.top_albums(raw, AS_OF)._jdf.queryExecution().sparkPlan().toString()
     assert "TakeOrderedAndProject" in plan
+
+
+def test_each_landed_body_is_parsed_once_after_the_latest_run_join(spark, data_root):
+    responses = tables.read_search_responses(spark, str(data_root / "sf0.01"))
+    plan = _plan(ingest.ingest(responses, AS_OF))
+    assert plan.count("from_json(StructField(tracks") == 1
+    # The parse sits above the semi-join that keeps only the latest runs.
+    assert plan.index("from_json(StructField(tracks") < plan.index("LeftSemi")
+
+
+def test_momentum_history_scans_the_snapshot_once(spark, data_root):
+    raw = tables.read_raw_tracks(spark, str(data_root / "sf0.01"))
+    plan = _plan(models.momentum_history(models.staging_tracks(raw)))
+    assert plan.count("FileScan parquet") == 1
