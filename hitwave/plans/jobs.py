@@ -220,6 +220,10 @@ def run_track_lifecycle(spark, tables_dir):
     return models.track_lifecycle(models.staging_tracks(_raw(spark, tables_dir)))
 
 
+def run_chart_new_entries(spark, tables_dir):
+    return models.chart_new_entries(models.staging_tracks(_raw(spark, tables_dir)))
+
+
 def run_artist_rising_streaks(spark, tables_dir):
     history = models.momentum_history(models.staging_tracks(_raw(spark, tables_dir)))
     return models.artist_rising_streaks(history)

@@ -187,3 +187,28 @@ def artist_rising_streaks(momentum: DataFrame) -> DataFrame:
         F.col("_best.streak_days").cast("long").alias("longest_streak"),
         F.col("_best.streak_end").alias("streak_end"),
     )
+
+
+def chart_new_entries(staging: DataFrame) -> DataFrame:
+    """Tracks on a market's chart that were not on its chart the previous calendar day.
+
+    Only days whose previous calendar day has a chart in that market count, so a gap
+    in the data does not mark a whole chart as new.  A window over each (track,
+    market) series looks one chart day back; the markets' chart days form a small
+    (days x markets) side of the final semi-join.
+    """
+    w = Window.partitionBy("track_id", "country").orderBy("fetch_date")
+    previous = F.lag("fetch_date", 1).over(w)
+    entries = staging.select(
+        "fetch_date",
+        "country",
+        "track_id",
+        "track_name",
+        "artist_name",
+        "popularity",
+        F.coalesce(previous == F.date_sub(F.col("fetch_date"), 1), F.lit(False)).alias("_was_on"),
+    ).where(~F.col("_was_on"))
+    charted_before = staging.select(
+        F.date_add("fetch_date", 1).alias("fetch_date"), "country"
+    ).distinct()
+    return entries.join(charted_before, ["fetch_date", "country"], "left_semi").drop("_was_on")
