@@ -147,7 +147,7 @@ class PartitionedTable:
             f"SELECT {empty_select} WHERE 1 = 0"
         )
 
-    def replace_slices(self, rows: DataFrame, requested: DataFrame, work_path: str) -> None:
+    def replace_slices(self, rows: DataFrame, requested: DataFrame, work_path: str) -> DataFrame | None:
         """Make every requested slice hold exactly its ``rows`` (possibly none).
 
         ``requested`` lists slices by their key columns, which include the partition
@@ -162,7 +162,7 @@ class PartitionedTable:
         # One row per touched partition: a metadata-sized list (days, or days x markets).
         touched = [tuple(r) for r in requested.select(*self.partition_by).distinct().collect()]
         if not touched:
-            return
+            return None
         stored = self.read()
         if len(self.partition_by) == 1:
             stored = stored.where(F.col(self.partition_by[0]).isin([t[0] for t in touched]))
@@ -179,6 +179,7 @@ class PartitionedTable:
         for values in touched:
             if values not in present:
                 self._clear(values)
+        return staged
 
 
 class TrackStore(PartitionedTable):
@@ -198,22 +199,18 @@ class TrackStore(PartitionedTable):
         top = HighWaterMark(self.spark, self.path).current(self.read(), "id")
         return 1 if top is None else top + 1
 
-    def conform(self, batch: DataFrame, work_path: str) -> DataFrame:
-        """Batch rows in table shape: new surrogate ids and the write time.
-
-        The rows are staged under ``work_path`` so the ids are fixed once, and the
-        greatest id is recorded as the store's new high-water mark.
-        """
-        base = self.next_id()
-        rows = batch.select(
+    def conform(self, batch: DataFrame, base: int) -> DataFrame:
+        """Batch rows in table shape: surrogate ids from ``base`` on and the write time."""
+        return batch.select(
             (F.lit(base) + F.monotonically_increasing_id()).alias("id"),
             *[c for c in schemas.RAW_TRACK_FIELDS],
             F.localtimestamp().alias("fetched_at"),
         )
-        rows.write.mode("overwrite").parquet(work_path)
-        staged = self.spark.read.schema(rows.schema).parquet(work_path)
-        HighWaterMark(self.spark, self.path).record(staged.agg(F.max("id")).first()[0])
-        return staged
+
+    def _advance_mark(self, written: DataFrame, base: int) -> None:
+        """Record the greatest id at or above ``base`` in ``written`` as the new mark."""
+        top = written.where(F.col("id") >= base).agg(F.max("id")).first()[0]
+        HighWaterMark(self.spark, self.path).record(top)
 
     def replace_batch(self, batch: DataFrame, requested: DataFrame, work_path: str) -> None:
         """Make each requested (fetch_date, country) slice hold exactly its batch rows.
@@ -221,11 +218,12 @@ class TrackStore(PartitionedTable):
         ``requested`` lists the slices to rebuild; those without batch rows end empty.
         Rows of other markets on the same days keep their ids and write times.
         """
-        self.replace_slices(
-            self.conform(batch, f"{work_path}/batch"),
-            requested.select("fetch_date", "country"),
-            f"{work_path}/merged",
+        base = self.next_id()
+        staged = self.replace_slices(
+            self.conform(batch, base), requested.select("fetch_date", "country"), work_path
         )
+        if staged is not None:
+            self._advance_mark(staged, base)
 
     def insert_if_absent(self, batch: DataFrame, work_path: str) -> None:
         """Append batch rows whose key is new; existing rows and earlier batch rows win.
@@ -244,4 +242,8 @@ class TrackStore(PartitionedTable):
         new_keyed = winners.join(stored, key, "left_anti")
         nulls = batch.where(F.col("track_id").isNull())
         additions = new_keyed.unionByName(nulls.select(*new_keyed.columns))
-        self.append(self.conform(additions, work_path))
+        base = self.next_id()
+        additions.select(*[c for c in batch.columns]).write.mode("overwrite").parquet(work_path)
+        staged = self.spark.read.schema(additions.schema).parquet(work_path)
+        self.append(self.conform(staged, base))
+        self._advance_mark(self.read(), base)
