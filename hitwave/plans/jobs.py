@@ -82,23 +82,28 @@ def run_validate_search_responses(spark, tables_dir):
 
 
 def run_latest_response_batch(spark, tables_dir):
+    """The landed responses of each market and day's latest run (by run_at), one row per response id."""
     return ingest.latest_response_batch(tables.read_search_responses(spark, tables_dir))
 
 
 def run_search_flatten(spark, tables_dir):
+    """One row per returned track of every usable landed response, with the search client's field defaults."""
     return ingest.search_flatten(tables.read_search_responses(spark, tables_dir))
 
 
 def run_search_dedup_rank(spark, tables_dir):
+    """First sighting of each track per market and day across the ordered queries of the latest run, numbered in arrival order."""
     return ingest.dedup_rank(tables.read_search_responses(spark, tables_dir))
 
 
 def run_popularity_score(spark, tables_dir):
+    """The score of each ranked hit: its arrival rank plus a repeatable jitter, within 50 to 99."""
     scored = ingest.score(ingest.dedup_rank(tables.read_search_responses(spark, tables_dir)))
     return scored.select("country", "fetch_date", "rank", "track_id", "popularity")
 
 
 def run_conform_track_rows(spark, tables_dir):
+    """Which ranked hits a raw_tracks write would refuse for a column length limit, and why."""
     scored = ingest.score(ingest.dedup_rank(tables.read_search_responses(spark, tables_dir)))
     return ingest.conform(scored).select("country", "fetch_date", "rank", "valid", "problem")
 
@@ -116,6 +121,7 @@ def run_ingest_search_results(spark, tables_dir):
 
 
 def run_ingest_summary(spark, tables_dir):
+    """Per market landed on the latest day: rows one ingestion produced and their top score (0 when none)."""
     as_of = ingest_date(spark, tables_dir)
     responses = tables.read_search_responses(spark, tables_dir)
     return ingest.summary(responses, ingest.ingest(responses, as_of), as_of)
@@ -174,6 +180,7 @@ def run_incremental_response_ingest(spark, tables_dir):
 
 
 def run_build_staging_tracks(spark, tables_dir):
+    """The staging view (rows with a track id, trimmed names, minutes), published and read back."""
     marts = refresh.Marts(spark, run_dir(spark, "marts"))
     marts.publish_staging(_raw(spark, tables_dir))
     return spark.table(marts.staging_view)
@@ -184,18 +191,21 @@ def _marts(spark) -> refresh.Marts:
 
 
 def run_build_top_tracks_mart(spark, tables_dir):
+    """The top-ten tracks mart over all history, written as a table and read back."""
     marts = _marts(spark)
     marts.build_top_tracks(marts.publish_staging(_raw(spark, tables_dir)))
     return marts.read_top_tracks()
 
 
 def run_build_artist_stats_mart(spark, tables_dir):
+    """The daily artist statistics mart over all history, written as a table and read back."""
     marts = _marts(spark)
     marts.build_artist_stats(marts.publish_staging(_raw(spark, tables_dir)))
     return marts.read_artist_stats()
 
 
 def run_build_artist_momentum_mart(spark, tables_dir):
+    """The artist momentum mart of the latest chart day, written as a table and read back."""
     marts = _marts(spark)
     marts.build_momentum(marts.publish_staging(_raw(spark, tables_dir)), report_date(spark, tables_dir))
     return marts.read_momentum()
@@ -213,18 +223,22 @@ def run_refresh_marts_one_day(spark, tables_dir):
 
 
 def run_momentum_history(spark, tables_dir):
+    """Artist momentum for every chart day at once, each day against its previous calendar day."""
     return models.momentum_history(models.staging_tracks(_raw(spark, tables_dir)))
 
 
 def run_track_lifecycle(spark, tables_dir):
+    """Chart life of every track in every market: first and last day, days charted, top-ten days and best rank."""
     return models.track_lifecycle(models.staging_tracks(_raw(spark, tables_dir)))
 
 
 def run_chart_new_entries(spark, tables_dir):
+    """Tracks on a market's chart that were not on its chart the previous calendar day."""
     return models.chart_new_entries(models.staging_tracks(_raw(spark, tables_dir)))
 
 
 def run_artist_rising_streaks(spark, tables_dir):
+    """Longest run of consecutive days with positive momentum per artist and market."""
     history = models.momentum_history(models.staging_tracks(_raw(spark, tables_dir)))
     return models.artist_rising_streaks(history)
 
@@ -233,6 +247,7 @@ def run_artist_rising_streaks(spark, tables_dir):
 
 
 def run_publish_track_messages(spark, tables_dir):
+    """Publish the latest day's snapshot rows to a new file topic and read the message values back."""
     as_of = report_date(spark, tables_dir)
     topic = FileTopic(spark, f"{run_dir(spark, 'topic')}/topic")
     topic.publish(message_values(_raw(spark, tables_dir), as_of))
@@ -248,18 +263,22 @@ def _consumed_feed(spark, tables_dir) -> live.LiveFeed:
 
 
 def run_consume_live_feed(spark, tables_dir):
+    """Stream the track topic into the live feed until all messages are consumed; the feed rows."""
     return _consumed_feed(spark, tables_dir).read_feed(spark)
 
 
 def run_live_feed_latest(spark, tables_dir):
+    """The fifteen most recently received feed rows after consuming the topic."""
     return live.latest(_consumed_feed(spark, tables_dir).read_feed(spark))
 
 
 def run_live_feed_rejects(spark, tables_dir):
+    """Topic messages the live feed refused, with the reason."""
     return _consumed_feed(spark, tables_dir).read_rejects(spark)
 
 
 def run_decode_track_messages(spark, tables_dir):
+    """Every topic message decoded as a batch, flagged valid or not."""
     return live.decode_track_messages(tables.read_track_messages(spark, tables_dir))
 
 
@@ -267,10 +286,12 @@ def run_decode_track_messages(spark, tables_dir):
 
 
 def run_raw_tracks_key_violations(spark, tables_dir):
+    """Business keys (track, market, day) stored more than once; empty when the key holds."""
     return quality.key_violations(_raw(spark, tables_dir))
 
 
 def run_raw_tracks_quality_profile(spark, tables_dir):
+    """Per market and day, counts of the snapshot defects the models cope with."""
     return quality.quality_profile(_raw(spark, tables_dir))
 
 
@@ -278,6 +299,7 @@ def run_raw_tracks_quality_profile(spark, tables_dir):
 
 
 def run_daily_kpis(spark, tables_dir):
+    """Distinct track names, artists and markets on the latest chart day; zeros without a table."""
     raw = tables.read_raw_tracks_or_none(spark, tables_dir)
     if raw is None:
         return reports.daily_kpis(None, dt.date.today(), spark)
@@ -285,39 +307,47 @@ def run_daily_kpis(spark, tables_dir):
 
 
 def run_daily_kpis_approx(spark, tables_dir):
+    """The headline counts of the latest chart day from theta sketches."""
     return reports.daily_kpis_approx(_raw(spark, tables_dir), report_date(spark, tables_dir))
 
 
 def run_top_artists_global(spark, tables_dir):
+    """Top five artists of the latest chart day across markets, with labels."""
     return reports.top_artists(_raw(spark, tables_dir), report_date(spark, tables_dir))
 
 
 def run_top_artists_market(spark, tables_dir):
+    """Top five artists of the latest chart day in the default market, with labels."""
     return reports.top_artists(_raw(spark, tables_dir), report_date(spark, tables_dir), DEFAULT_MARKET)
 
 
 def run_top_artists_per_market(spark, tables_dir):
+    """Top five artists of the latest chart day in every market."""
     return reports.top_artists_per_market(_raw(spark, tables_dir), report_date(spark, tables_dir))
 
 
 def run_top_tracks_global(spark, tables_dir):
+    """Top ten tracks of the latest chart day, each at its best score in any market's top ten."""
     as_of = report_date(spark, tables_dir)
     return reports.top_tracks_global(reports.top_tracks_of_day(_raw(spark, tables_dir), as_of), as_of)
 
 
 def run_top_tracks_market(spark, tables_dir):
+    """The default market's top-ten chart of the latest chart day, with labels."""
     as_of = report_date(spark, tables_dir)
     top = reports.top_tracks_of_day(_raw(spark, tables_dir), as_of)
     return reports.top_tracks_market(top, as_of, DEFAULT_MARKET)
 
 
 def run_market_popularity(spark, tables_dir):
+    """Mean score per market on the latest chart day, with display names."""
     return reports.market_popularity(
         _raw(spark, tables_dir), tables.read_markets(spark, tables_dir), report_date(spark, tables_dir)
     )
 
 
 def run_market_popularity_daily(spark, tables_dir):
+    """Row count and mean score for every market and day, with display names."""
     return reports.market_popularity_daily(_raw(spark, tables_dir), tables.read_markets(spark, tables_dir))
 
 
@@ -326,25 +356,30 @@ def _momentum(spark, tables_dir, as_of):
 
 
 def run_momentum_global(spark, tables_dir):
+    """Eight artists with the highest mean momentum across markets on the latest chart day."""
     as_of = report_date(spark, tables_dir)
     return reports.momentum_global(_momentum(spark, tables_dir, as_of))
 
 
 def run_momentum_market(spark, tables_dir):
+    """Eight artists with the highest momentum in the default market on the latest chart day."""
     as_of = report_date(spark, tables_dir)
     return reports.momentum_market(_momentum(spark, tables_dir, as_of), DEFAULT_MARKET)
 
 
 def run_momentum_leaders_per_market(spark, tables_dir):
+    """Eight highest-momentum artists in every market on the latest chart day."""
     as_of = report_date(spark, tables_dir)
     return reports.momentum_leaders_per_market(_momentum(spark, tables_dir, as_of))
 
 
 def run_artist_market_presence(spark, tables_dir):
+    """For the day's ten best artists, their mean score in each market they charted."""
     return reports.artist_market_presence(_raw(spark, tables_dir), report_date(spark, tables_dir))
 
 
 def run_artist_market_pivot(spark, tables_dir):
+    """Artist-by-market matrix of the day's ten best artists over the five dashboard markets."""
     presence = reports.artist_market_presence(_raw(spark, tables_dir), report_date(spark, tables_dir))
     return reports.artist_market_pivot(presence)
 
@@ -361,47 +396,58 @@ def run_artist_market_matrix_all(spark, tables_dir):
 
 
 def run_popularity_distribution(spark, tables_dir):
+    """Box-plot summary of scores per dashboard market on the latest chart day."""
     return reports.popularity_distribution(_raw(spark, tables_dir), report_date(spark, tables_dir))
 
 
 def run_popularity_distribution_daily(spark, tables_dir):
+    """Box-plot summary of scores for every market and day."""
     return reports.popularity_distribution_daily(_raw(spark, tables_dir))
 
 
 def run_popularity_distribution_approx(spark, tables_dir):
+    """Approximate quartiles of scores for every market and day."""
     return reports.popularity_distribution_approx(_raw(spark, tables_dir))
 
 
 def run_distinct_tracks_daily_approx(spark, tables_dir):
+    """Approximate distinct tracks per market and day from theta sketches."""
     return reports.distinct_tracks_daily_approx(_raw(spark, tables_dir))
 
 
 def run_top_albums_global(spark, tables_dir):
+    """Top eight album titles of the latest chart day across markets."""
     return reports.top_albums(_raw(spark, tables_dir), report_date(spark, tables_dir))
 
 
 def run_top_albums_market(spark, tables_dir):
+    """Top eight album titles of the latest chart day in the default market."""
     return reports.top_albums(_raw(spark, tables_dir), report_date(spark, tables_dir), DEFAULT_MARKET)
 
 
 def run_top_albums_per_market(spark, tables_dir):
+    """Top eight album titles of the latest chart day in every market."""
     return reports.top_albums_per_market(_raw(spark, tables_dir), report_date(spark, tables_dir))
 
 
 def run_artist_list(spark, tables_dir):
+    """Every stored artist name, for the artist selector."""
     return reports.artist_list(_raw(spark, tables_dir))
 
 
 def run_artist_timeline_global(spark, tables_dir):
+    """Daily mean score of the default artist in every market over all history."""
     return reports.artist_timeline(_raw(spark, tables_dir), default_artist(spark, tables_dir))
 
 
 def run_artist_timeline_market(spark, tables_dir):
+    """Daily mean score of the default artist in the default market over all history."""
     artist = default_artist(spark, tables_dir)
     return reports.artist_timeline(_raw(spark, tables_dir), artist, DEFAULT_MARKET)
 
 
 def run_artist_timelines(spark, tables_dir):
+    """Daily mean score of every artist in every market over all history."""
     return reports.artist_timelines(_raw(spark, tables_dir))
 
 
