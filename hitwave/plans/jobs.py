@@ -148,6 +148,7 @@ def run_insert_if_absent(spark, tables_dir):
 
 
 def run_backfill_raw_tracks(spark, tables_dir):
+    """Rebuild every (day, market) slice of a snapshot copy that landed responses cover."""
     work = run_dir(spark, "backfill")
     store = _store_copy(spark, tables_dir, work)
     responses = tables.read_search_responses(spark, tables_dir)
@@ -156,6 +157,7 @@ def run_backfill_raw_tracks(spark, tables_dir):
 
 
 def run_hourly_refresh(spark, tables_dir):
+    """The hourly job for the latest landed day on copies: ingest, marts, publish; the snapshot after it."""
     as_of = ingest_date(spark, tables_dir)
     work = run_dir(spark, "refresh")
     store = _store_copy(spark, tables_dir, work)
