@@ -1,7 +1,7 @@
 """Incremental ingest: landed search responses as a restartable stream.
 
 Each micro-batch is first appended to a landed-responses table partitioned by
-(fetch_date, country).  The (fetch_date, market) pairs the micro-batch touched are
+fetch_date (files sorted by market).  The (fetch_date, market) pairs the micro-batch touched are
 then rebuilt in the snapshot from *all* landed rows of those pairs, which picks the
 run with the greatest ``run_at`` seen so far; a run that lands after a later run of
 the same pair therefore never replaces it, and the order of arrival does not matter.
@@ -37,7 +37,11 @@ class ResponseIngest:
         self.path = path.rstrip("/")
         self.seed = seed
         self.landed = PartitionedTable(
-            spark, f"{self.path}/landed", schemas.SEARCH_RESPONSES, ["fetch_date", "country"]
+            spark,
+            f"{self.path}/landed",
+            schemas.SEARCH_RESPONSES,
+            ["fetch_date"],
+            sort_by=["country"],
         )
         self.landed.ensure()
 
