@@ -22,6 +22,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -84,10 +85,13 @@ class PartitionedTable:
 
     def exists(self) -> bool:
         """Whether the table folder already holds a build."""
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hadoop_path))
+        try:
+            self.spark.read.schema(self.schema).parquet(self.path).schema
+            return True
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+                return False
+            raise
 
     def ensure(self) -> PartitionedTable:
         """Register the table, creating it empty when its folder does not exist yet."""

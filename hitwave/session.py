@@ -20,17 +20,14 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def shared_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of the session, setting one only in local mode."""
     configured = spark.conf.get(CHECKPOINT_CONF, None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not spark.conf.get("spark.master", "").startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; a cluster session must name a shared folder"
         )
     local = tempfile.mkdtemp(prefix="hitwave-")
     spark.conf.set(CHECKPOINT_CONF, local)
-    spark.sparkContext.setCheckpointDir(local)
     return local
 
 
