@@ -98,3 +98,34 @@ def test_backfill_only_touches_covered_slices(spark, scratch):
     assert rows.where((F.col("country") == "US") & (F.col("fetch_date") == dt.date(2024, 1, 29))).count() == 2
     assert rows.where(F.col("fetch_date") != dt.date(2024, 1, 29)).count() == 7
     assert rows.where((F.col("country") == "FR") & (F.col("fetch_date") == dt.date(2024, 1, 29))).count() == 2
+
+
+def _files(folder):
+    import os
+
+    out = {}
+    for root, _dirs, names in os.walk(folder):
+        for name in names:
+            if name.endswith(".parquet"):
+                path = os.path.join(root, name)
+                out[os.path.relpath(path, folder)] = os.path.getmtime(path)
+    return out
+
+
+def test_one_day_refresh_leaves_other_dates_files_alone(spark, scratch):
+    raw = snapshot(spark)
+    marts = refresh.Marts(spark, f"{scratch}/marts")
+    staging = marts.publish_staging(raw)
+    marts.build_top_tracks(staging)
+    marts.build_artist_stats(staging)
+    before = _files(marts.top_tracks.path)
+    changed = raw.where(F.col("fetch_date") != AS_OF).unionByName(
+        raw.where(F.col("fetch_date") == AS_OF).withColumn("popularity", F.lit(60))
+    )
+    marts.refresh_day(changed, AS_OF, f"{scratch}/refresh")
+    after = _files(marts.top_tracks.path)
+    others = {k: v for k, v in before.items() if f"fetch_date={AS_OF}" not in k}
+    assert others and all(after.get(k) == v for k, v in others.items())
+    assert any(f"fetch_date={AS_OF}" in k and k not in before for k in after)
+    day = marts.read_top_tracks().where(F.col("fetch_date") == AS_OF).collect()
+    assert {r.popularity for r in day} == {60}
