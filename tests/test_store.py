@@ -85,3 +85,20 @@ def test_insert_if_absent_first_batch_row_wins(spark, scratch):
     store.insert_if_absent(batch, f"{scratch}/i")
     added = store.read().where(F.col("track_id") == "t7").collect()
     assert [(r.track_name, r.popularity) for r in added] == [("early", 70)]
+
+
+def test_market_partitioned_layout_replaces_only_its_slice(spark, scratch):
+    import os
+
+    store = TrackStore(spark, f"{scratch}/raw", partition_by=("fetch_date", "country")).create(snapshot(spark))
+    us_folder = f"{scratch}/raw/fetch_date={AS_OF}/country=US"
+    us_before = sorted(os.listdir(us_folder))
+    batch = _batch(spark, [(AS_OF, "FR", 0, "t9", "New", "Zed", "Z", 1, 95)])
+    store.replace_batch(batch, _requested(spark), f"{scratch}/w1")
+    assert store.read().count() == 8
+    assert sorted(os.listdir(us_folder)) == us_before
+    store.replace_batch(_batch(spark, []), _requested(spark), f"{scratch}/w2")
+    assert store.read().count() == 7
+    assert not os.path.exists(f"{scratch}/raw/fetch_date={AS_OF}/country=FR") or not any(
+        n.endswith(".parquet") for n in os.listdir(f"{scratch}/raw/fetch_date={AS_OF}/country=FR")
+    )
