@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 from hitwave import schemas
 from hitwave.sources.marks import HighWaterMark
 
+
 def _sql_literal(value, data_type: T.DataType) -> str:
     if isinstance(data_type, T.DateType):
         return f"DATE '{value.isoformat()}'"
@@ -94,9 +95,9 @@ class PartitionedTable:
             raise
 
     def ensure(self) -> PartitionedTable:
-        """Register the table, creating it empty when its folder does not exist yet."""
+        """Use the table folder as it is, creating it empty when it does not exist yet."""
         if self.exists():
-            return self.attach()
+            return self
         return self.create(self.spark.createDataFrame([], self.schema))
 
     def attach(self) -> PartitionedTable:
@@ -151,8 +152,10 @@ class PartitionedTable:
             f"SELECT {empty_select} WHERE 1 = 0"
         )
 
-    def replace_slices(self, rows: DataFrame, requested: DataFrame, work_path: str) -> DataFrame | None:
-        """Make every requested slice hold exactly its ``rows`` (possibly none).
+    def replace_slices(
+        self, rows: DataFrame, requested: DataFrame, work_path: str
+    ) -> DataFrame | None:
+        """Make every requested slice hold exactly its ``rows`` (possibly none); return them staged.
 
         ``requested`` lists slices by their key columns, which include the partition
         columns and may be finer (a market within a day).  Each partition touching a
@@ -187,7 +190,12 @@ class PartitionedTable:
 
 
 class TrackStore(PartitionedTable):
-    """The raw_tracks snapshot, partitioned by (fetch_date, country)."""
+    """The raw_tracks snapshot.
+
+    Partitioned by fetch_date with files sorted by market by default; pass
+    ``partition_by=("fetch_date", "country")`` for one folder per market and day when
+    single-market rewrites of a whole day become too large.
+    """
 
     def __init__(
         self,
