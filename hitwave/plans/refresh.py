@@ -136,6 +136,24 @@ class Marts:
         """Rebuild the momentum mart of ``as_of``, replacing the previous build."""
         models.artist_momentum_mart(staging, as_of).write.mode("overwrite").parquet(self.momentum_path)
 
+    def exist(self) -> bool:
+        """Whether both dated marts have been built before."""
+        return self.top_tracks.exists() and self.artist_stats.exists()
+
+    def refresh(self, raw: DataFrame, as_of: dt.date, work_path: str) -> None:
+        """Bring all marts up to date after a change to the ``as_of`` date only.
+
+        Existing dated marts get only that date rewritten; the first run builds them in
+        full.  The momentum mart covers one date and is always rebuilt.
+        """
+        staging = self.publish_staging(raw)
+        if self.exist():
+            self.refresh_day(raw, as_of, work_path)
+        else:
+            self.build_top_tracks(staging)
+            self.build_artist_stats(staging)
+        self.build_momentum(staging, as_of)
+
     def rebuild(self, raw: DataFrame, as_of: dt.date) -> None:
         """Rebuild all marts from the snapshot, replacing the previous build."""
         staging = self.publish_staging(raw)
@@ -180,11 +198,15 @@ def hourly_refresh(
     as_of: dt.date,
     seed: int = 0,
 ) -> IngestResult:
-    """Ingest the day's latest runs, rebuild staging and marts, publish the day's rows."""
+    """Ingest the day's latest runs, bring staging and marts up to date, publish the day's rows.
+
+    Only the ``as_of`` slices change, so existing dated marts are refreshed for that
+    date alone instead of being rebuilt over all history.
+    """
     result = ingest_into_store(
         spark, store, responses, f"{work_path}/ingest", as_of, seed, f"{work_path}/quarantine"
     )
     raw = store.read()
-    marts.rebuild(raw, as_of)
+    marts.refresh(raw, as_of, f"{work_path}/marts")
     publish_day(raw, as_of, topic)
     return result

@@ -23,6 +23,11 @@ def _landed(spark):
     return fr.unionByName(us)
 
 
+def _table_any(df):
+    rows = [tuple(r) for r in df.collect()]
+    return sorted(rows, key=lambda r: tuple((v is None, str(v)) for v in r))
+
+
 def _table(df):
     rows = [tuple(r) for r in df.select(*RAW_TRACK_FIELDS).collect()]
     return sorted(rows, key=lambda r: tuple((v is None, str(v)) for v in r))
@@ -41,6 +46,11 @@ def test_hourly_refresh_rerun_keeps_tables_and_republishes(spark, scratch):
     refresh.hourly_refresh(spark, store, landed, marts, topic, f"{scratch}/run2", AS_OF)
     assert _table(store.read()) == first
     assert sorted(marts.read_top_tracks().collect()) == first_top
+    rebuilt = refresh.Marts(spark, f"{scratch}/marts_full")
+    rebuilt.rebuild(store.read(), AS_OF)
+    assert sorted(marts.read_top_tracks().collect()) == sorted(rebuilt.read_top_tracks().collect())
+    assert _table_any(marts.read_artist_stats()) == _table_any(rebuilt.read_artist_stats())
+    assert _table_any(marts.read_momentum()) == _table_any(rebuilt.read_momentum())
     assert topic.read().count() == 6
     assert spark.table("stg_tracks").count() == store.read().where("track_id IS NOT NULL").count()
 
@@ -129,3 +139,24 @@ def test_one_day_refresh_leaves_other_dates_files_alone(spark, scratch):
     assert any(f"fetch_date={AS_OF}" in k and k not in before for k in after)
     day = marts.read_top_tracks().where(F.col("fetch_date") == AS_OF).collect()
     assert {r.popularity for r in day} == {60}
+
+
+def test_hourly_refresh_with_new_run_matches_full_rebuild(spark, scratch):
+    store = TrackStore(spark, f"{scratch}/raw").create(snapshot(spark))
+    marts = refresh.Marts(spark, f"{scratch}/marts")
+    topic = FileTopic(spark, f"{scratch}/topic")
+    refresh.hourly_refresh(spark, store, _landed(spark), marts, topic, f"{scratch}/run1", AS_OF)
+    later = responses(
+        spark,
+        ['{"tracks":{"items":[{"id":"z1","name":"Zeta","artists":[{"name":"Ana"}]},{"id":"t1","name":"Alpha"}]}}'],
+        country="FR",
+        run_at="2024-01-30T09:00:00",
+    ).withColumn("response_id", F.lit(90).cast("long"))
+    refresh.hourly_refresh(spark, store, _landed(spark).unionByName(later), marts, topic, f"{scratch}/run2", AS_OF)
+    full = refresh.Marts(spark, f"{scratch}/marts_full")
+    full.rebuild(store.read(), AS_OF)
+    assert _table_any(marts.read_top_tracks()) == _table_any(full.read_top_tracks())
+    assert _table_any(marts.read_artist_stats()) == _table_any(full.read_artist_stats())
+    assert _table_any(marts.read_momentum()) == _table_any(full.read_momentum())
+    fr = marts.read_top_tracks().where((F.col("country") == "FR") & (F.col("fetch_date") == AS_OF))
+    assert sorted(r.track_name for r in fr.collect()) == ["Alpha", "Zeta"]
