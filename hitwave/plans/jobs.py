@@ -432,6 +432,11 @@ def run_top_albums_per_market(spark, tables_dir):
     return reports.top_albums_per_market(_raw(spark, tables_dir), report_date(spark, tables_dir))
 
 
+def run_artist_concentration_daily(spark, tables_dir):
+    """Share of each market's daily chart held by its five most-charted artists."""
+    return reports.artist_concentration_daily(_raw(spark, tables_dir))
+
+
 def run_artist_list(spark, tables_dir):
     """Every stored artist name, for the artist selector."""
     return reports.artist_list(_raw(spark, tables_dir))

@@ -406,3 +406,28 @@ def report_readiness(momentum_chart: DataFrame, timeline: DataFrame) -> DataFram
         ),
         (F.count(F.when(F.col("_kind") == 2, F.lit(1))) > 1).alias("has_timeline"),
     )
+
+
+def artist_concentration_daily(raw: DataFrame, n: int = 5) -> DataFrame:
+    """Share of each market's daily chart held by its n most-charted artists.
+
+    Per (fetch_date, country): all rows, the rows of the n artists with the most rows
+    that day (ties by name, binary order; a NULL artist is not ranked) and their share.
+    Counts are partial aggregates; the per-day ranking sees one row per artist.
+    """
+    per_artist = raw.groupBy("fetch_date", "country", "artist_name").agg(
+        F.count(F.lit(1)).alias("_rows")
+    )
+    totals = per_artist.groupBy("fetch_date", "country").agg(F.sum("_rows").alias("n_rows"))
+    order = [F.col("_rows").desc(), F.col("artist_name").asc()]
+    leaders = top_n_per_group(
+        per_artist.where(F.col("artist_name").isNotNull()), ["fetch_date", "country"], order, n
+    )
+    top_rows = leaders.groupBy("fetch_date", "country").agg(F.sum("_rows").alias("top_rows"))
+    return totals.join(top_rows, ["fetch_date", "country"], "left").select(
+        "fetch_date",
+        "country",
+        F.col("n_rows").cast("long").alias("n_rows"),
+        F.coalesce(F.col("top_rows"), F.lit(0)).cast("long").alias("top5_rows"),
+        (F.coalesce(F.col("top_rows"), F.lit(0)) / F.col("n_rows")).cast("double").alias("top5_share"),
+    )
