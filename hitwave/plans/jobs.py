@@ -437,6 +437,11 @@ def run_artist_concentration_daily(spark, tables_dir):
     return reports.artist_concentration_daily(_raw(spark, tables_dir))
 
 
+def run_artist_market_spread(spark, tables_dir):
+    """Per artist and day: markets charted, rows and mean score."""
+    return reports.artist_market_spread(_raw(spark, tables_dir))
+
+
 def run_artist_list(spark, tables_dir):
     """Every stored artist name, for the artist selector."""
     return reports.artist_list(_raw(spark, tables_dir))

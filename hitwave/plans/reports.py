@@ -431,3 +431,16 @@ def artist_concentration_daily(raw: DataFrame, n: int = 5) -> DataFrame:
         F.coalesce(F.col("top_rows"), F.lit(0)).cast("long").alias("top5_rows"),
         (F.coalesce(F.col("top_rows"), F.lit(0)) / F.col("n_rows")).cast("double").alias("top5_share"),
     )
+
+
+def artist_market_spread(raw: DataFrame) -> DataFrame:
+    """Per artist and day: how many markets the artist charts in, its rows and mean score.
+
+    Untrimmed names compared exactly; a NULL artist is one group.  Distinct markets use
+    Spark's two-phase distinct aggregation, so a prolific artist is combined map-side.
+    """
+    return raw.groupBy("artist_name", "fetch_date").agg(
+        F.countDistinct("country").cast("long").alias("n_markets"),
+        F.count(F.lit(1)).cast("long").alias("n_rows"),
+        mean_1dp("popularity").alias("avg_pop"),
+    )
