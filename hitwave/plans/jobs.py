@@ -442,6 +442,11 @@ def run_artist_market_spread(spark, tables_dir):
     return reports.artist_market_spread(_raw(spark, tables_dir))
 
 
+def run_album_lifecycle(spark, tables_dir):
+    """Chart life of every album title in every market: first and last day, days, tracks."""
+    return reports.album_lifecycle(_raw(spark, tables_dir))
+
+
 def run_artist_list(spark, tables_dir):
     """Every stored artist name, for the artist selector."""
     return reports.artist_list(_raw(spark, tables_dir))

@@ -444,3 +444,18 @@ def artist_market_spread(raw: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("n_rows"),
         mean_1dp("popularity").alias("avg_pop"),
     )
+
+
+def album_lifecycle(raw: DataFrame) -> DataFrame:
+    """Chart life of every album title in every market over all history.
+
+    Per (album_name, country), titles untrimmed and compared exactly (NULL is one
+    title): first and last chart day, days charted, distinct tracks and best score.
+    """
+    return raw.groupBy("album_name", "country").agg(
+        F.min("fetch_date").alias("first_date"),
+        F.max("fetch_date").alias("last_date"),
+        F.countDistinct("fetch_date").cast("long").alias("days_charted"),
+        F.countDistinct("track_id").cast("long").alias("n_tracks"),
+        F.max("popularity").alias("best_popularity"),
+    )
