@@ -3,12 +3,12 @@
 Jobs that write tables (the snapshot store, marts, the topic, streaming sinks and
 their checkpoints) place them under the shared folder the cluster names in
 ``spark.checkpoint.dir``.  Only a local-mode session without that setting gets a
-fresh temporary folder of its own, which is what tests use.
+fresh temporary folder, one per Python process.
 """
 
 from __future__ import annotations
 
-import os
+import functools
 import tempfile
 import uuid
 
@@ -17,26 +17,28 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+@functools.cache
+def _local_dir() -> str:
+    """The temporary folder of this process for local sessions that name none."""
+    return tempfile.mkdtemp(prefix="hitwave-")
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder of the session, setting one only in local mode."""
+    """The shared folder of the session; a temporary one only in local mode."""
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if configured:
         return configured.rstrip("/")
-    if not spark.conf.get("spark.master", "").startswith("local"):
+    master = spark.conf.get("spark.master", "")
+    if master != "local" and not master.startswith("local["):
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; a cluster session must name a shared folder"
         )
-    local = tempfile.mkdtemp(prefix="hitwave-")
-    spark.conf.set(CHECKPOINT_CONF, local)
-    return local
+    return _local_dir()
 
 
 def run_dir(spark: SparkSession, label: str) -> str:
-    """A new, unique folder under the shared folder for one job run."""
-    path = f"{shared_dir(spark)}/hitwave/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A new, unique path under the shared folder for one job run; writers create it."""
+    return f"{shared_dir(spark)}/hitwave/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def table_path(tables_dir: str, name: str) -> str:
