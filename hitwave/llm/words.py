@@ -104,14 +104,23 @@ class Words:
         return np.repeat(np.arange(len(self.block)), self.counts)
 
     @cached_property
-    def hash(self) -> np.ndarray:
+    def _sums(self) -> np.ndarray:
         codes = _BYTE_CODES
         if self._lower:
             codes = codes.copy()
             codes[65:91] = codes[97:123]
         sums = np.zeros(len(self.block.data) + 1, np.uint64)
         np.cumsum(codes[self.block.data] * _powers_of(_BASE, len(self.block.data)), out=sums[1:])
-        return mix((sums[self.end] - sums[self.start]) * _powers_of(_INVERSE, len(sums))[self.start])
+        return sums
+
+    @cached_property
+    def hash(self) -> np.ndarray:
+        return self.prefix_hash(len(self.block.data))
+
+    def prefix_hash(self, width: int) -> np.ndarray:
+        """Hash of the first `width` bytes of each word, or of the word if it is shorter."""
+        inverse = _powers_of(_INVERSE, len(self._sums))[self.start]
+        return mix((self._sums[np.minimum(self.start + width, self.end)] - self._sums[self.start]) * inverse)
 
     def ngrams(self, n: int) -> np.ndarray:
         """Hash of the n words from each word on; wrong where `starts(n)` is False."""
