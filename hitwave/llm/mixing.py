@@ -96,8 +96,8 @@ def fly(size: np.ndarray, chance: np.ndarray, seed: int) -> np.ndarray:
 def land(size: np.ndarray, chance: np.ndarray) -> np.ndarray:
     """Decide the last open documents of a source so that its tokens miss the target least.
 
-    Each way to decide them may also turn over one more document, the one whose size comes
-    nearest to what is missing.
+    For each way to decide them, other documents are turned over one by one, always the one
+    whose size comes nearest to what is missing, as long as that brings the total closer.
     """
     rest = np.flatnonzero((chance > 0) & (chance < 1))
     if not len(rest):
@@ -107,12 +107,14 @@ def land(size: np.ndarray, chance: np.ndarray) -> np.ndarray:
         tried = chance.copy()
         tried[rest] = choice
         missing = wanted - float((size * tried).sum())
-        after = np.abs(missing - np.where(tried == 0, size, -size))
-        turned = int(after.argmin())
-        if after[turned] < abs(missing):
-            tried[turned] = 1 - tried[turned]
-        if (left := min(after[turned], abs(missing))) < least:
-            best, least = tried, left
+        while True:
+            after = missing - np.where(tried == 0, size, -size)
+            turned = int(np.abs(after).argmin())
+            if abs(after[turned]) >= abs(missing):
+                break
+            tried[turned], missing = 1 - tried[turned], float(after[turned])
+        if abs(missing) < least:
+            best, least = tried, abs(missing)
     return best
 
 
