@@ -32,6 +32,18 @@ def encode_message(
     return F.to_json(payload, {"ignoreNullFields": "false"})
 
 
+def is_json(text: Column) -> Column:
+    """Whether a text is exactly one JSON value.
+
+    Spark's parser accepts text behind a value and single quotes.  It does not inside
+    brackets; a stray closing bracket would end either an array or an object early, but
+    not both.
+    """
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    return in_array.isNotNull() & in_object.isNotNull()
+
+
 def parse_message(value: Column) -> Column:
     """Typed fields of a message value (explicit schema, corrupt values flagged)."""
     return F.from_json(
@@ -45,7 +57,7 @@ def reject_reason(value: Column, parsed: Column) -> Column:
     required = F.array(*[F.lit(k) for k in MESSAGE_FIELDS])
     has_all = F.size(F.array_intersect(keys, required)) == len(MESSAGE_FIELDS)
     return (
-        F.when(keys.isNull(), F.lit(REASON_INVALID_JSON))
+        F.when(keys.isNull() | ~is_json(value), F.lit(REASON_INVALID_JSON))
         .when(~has_all, F.lit(REASON_MISSING_KEY))
         .when(parsed["_corrupt_record"].isNotNull(), F.lit(REASON_BAD_TYPE))
     )

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from hitwave import schemas
 from hitwave.config import COLUMN_LIMITS, PER_MARKET, PER_QUERY
+from hitwave.functions.messages import is_json
 from hitwave.functions.scoring import jitter, popularity_from_rank
 from hitwave.operators.topn import top_n_per_group
 
@@ -57,16 +58,10 @@ BATCH_COLUMNS = [
 def parse_bodies(responses: DataFrame) -> DataFrame:
     """Add ``_body`` (parsed with the explicit body schema), ``status`` and ``n_items``."""
     out = responses.withColumn("_body", _parse(F.col("body")))
-    corrupt = F.col("_body._corrupt_record").isNotNull()
     items = F.col("_body.tracks.items")
-    # Only bodies that failed the schema or carry no tracks object are looked at again.
-    has_error_key = F.when(
-        corrupt | F.col("_body.tracks").isNull(),
-        F.coalesce(F.array_contains(F.json_object_keys(F.col("body")), "error"), F.lit(False)),
-    ).otherwise(F.col("_body.error").isNotNull())
     status = (
-        F.when(corrupt & F.try_parse_json(F.col("body")).isNull(), F.lit(STATUS_INVALID_JSON))
-        .when(has_error_key, F.lit(STATUS_API_ERROR))
+        F.when(~F.coalesce(is_json(F.col("body")), F.lit(False)), F.lit(STATUS_INVALID_JSON))
+        .when(_has_error(F.col("body")), F.lit(STATUS_API_ERROR))
         .when(items.isNull(), F.lit(STATUS_NO_ITEMS))
         .otherwise(F.lit(STATUS_OK))
     )
@@ -127,18 +122,20 @@ def latest_response_batch(responses: DataFrame) -> DataFrame:
 
 def _item_fields(item: Column) -> list[Column]:
     """Chart fields of one item (a map of raw JSON text), with the client's defaults."""
-    artists = F.from_json(F.try_element_at(item, F.lit("artists")), schemas.ARTISTS)
-    album = F.from_json(F.try_element_at(item, F.lit("album")), schemas.ALBUM)
-    first_artist = F.get(artists, 0)
+    artists = F.try_element_at(item, F.lit("artists"))
+    album = F.try_element_at(item, F.lit("album"))
+    first_artist = F.get(F.from_json(artists, "array<string>"), 0)
     return [
         F.try_element_at(item, F.lit("id")).alias("track_id"),
         F.when(F.map_contains_key(item, "name"), F.try_element_at(item, F.lit("name")))
         .otherwise(F.lit("Unknown"))
         .alias("track_name"),
-        F.when(F.coalesce(F.size(artists), F.lit(0)) > 0, first_artist["name"])
+        F.when(F.json_array_length(artists) > 0, F.from_json(first_artist, schemas.NAMED)["name"])
         .otherwise(F.lit("Unknown"))
         .alias("artist_name"),
-        F.when(album.isNotNull(), album["name"]).otherwise(F.lit("Unknown")).alias("album_name"),
+        F.when(F.size(F.json_object_keys(album)) > 0, F.from_json(album, schemas.NAMED)["name"])
+        .otherwise(F.lit("Unknown"))
+        .alias("album_name"),
         F.when(
             F.map_contains_key(item, "duration_ms"),
             F.try_element_at(item, F.lit("duration_ms")).try_cast("int"),
@@ -148,6 +145,11 @@ def _item_fields(item: Column) -> list[Column]:
     ]
 
 
+def _has_error(body: Column) -> Column:
+    """Whether a body is an object with the top-level key ``error``, whatever its value."""
+    return F.coalesce(F.array_contains(F.json_object_keys(body), "error"), F.lit(False))
+
+
 def _parse(body: Column) -> Column:
     return F.from_json(
         body,
@@ -165,15 +167,17 @@ def flatten_hits(responses: DataFrame, per_query: int | None = None) -> DataFram
     NULL items and yields no hits.  Each body is parsed once, in its own projection;
     the explode and the filters after it only read the parsed column.
     """
-    parsed = responses.select(*ENVELOPE, _parse(F.col("body")).alias("_body"))
-    usable = F.when(F.col("_body.error").isNull(), F.col("_body.tracks.items"))
+    valid = is_json(F.col("body")) & ~_has_error(F.col("body"))
+    parsed = responses.select(*ENVELOPE, F.when(valid, _parse(F.col("body"))).alias("_body"))
+    usable = F.col("_body.tracks.items")
     exploded = parsed.select(
         *ENVELOPE, F.posexplode_outer(usable).alias("item_pos", "_item")
     )
     exploded = exploded.where(F.col("_item").isNotNull())
     if per_query is not None:
         exploded = exploded.where(F.col("item_pos") < per_query)
-    return exploded.select(
+    items = exploded.withColumn("_item", F.from_json("_item", schemas.ITEM))
+    return items.select(
         *ENVELOPE, F.col("item_pos").cast("int").alias("item_pos"), *_item_fields(F.col("_item"))
     )
 

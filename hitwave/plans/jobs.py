@@ -29,13 +29,14 @@ from hitwave.schemas import RAW_TRACK_FIELDS
 from hitwave.session import run_dir
 from hitwave.sources import tables
 from hitwave.streaming import feed as live
-from hitwave.streaming.responses import ResponseIngest, read_response_stream
+from hitwave.streaming.responses import ResponseIngest
 from hitwave.streaming.topic import FileTopic, message_values
 
 
 def report_date(spark: SparkSession, tables_dir: str) -> dt.date:
-    """Default report date: the latest chart day of the snapshot."""
-    return tables.read_raw_tracks(spark, tables_dir).agg(F.max("fetch_date")).first()[0]
+    """Default report date: the latest chart day of the snapshot, today if it has no rows."""
+    latest = tables.read_raw_tracks(spark, tables_dir).agg(F.max("fetch_date")).first()[0]
+    return latest or dt.date.today()
 
 
 def default_artist(spark: SparkSession, tables_dir: str) -> str | None:
@@ -52,8 +53,9 @@ def default_artist(spark: SparkSession, tables_dir: str) -> str | None:
 
 
 def ingest_date(spark: SparkSession, tables_dir: str) -> dt.date:
-    """Default ingestion date: the latest landed chart day."""
-    return tables.read_search_responses(spark, tables_dir).agg(F.max("fetch_date")).first()[0]
+    """Default ingestion date: the latest landed chart day, today if nothing has landed."""
+    latest = tables.read_search_responses(spark, tables_dir).agg(F.max("fetch_date")).first()[0]
+    return latest or dt.date.today()
 
 
 def _raw(spark, d):
@@ -156,24 +158,24 @@ def run_backfill_raw_tracks(spark, tables_dir):
     return _stored_rows(store)
 
 
-def run_hourly_refresh(spark, tables_dir):
-    """The hourly job for the latest landed day on copies: ingest, marts, publish; the snapshot after it."""
-    as_of = ingest_date(spark, tables_dir)
+def run_hourly_refresh(spark, tables_dir, as_of: dt.date | None = None, seed: int = 0):
+    """The hourly job for one day (default: the latest landed) on copies: ingest, marts, publish; the snapshot after it."""
+    as_of = as_of or ingest_date(spark, tables_dir)
     work = run_dir(spark, "refresh")
     store = _store_copy(spark, tables_dir, work)
     marts = refresh.Marts(spark, f"{work}/marts")
     topic = FileTopic(spark, f"{work}/topic")
     responses = tables.read_search_responses(spark, tables_dir)
-    refresh.hourly_refresh(spark, store, responses, marts, topic, f"{work}/run", as_of)
+    refresh.hourly_refresh(spark, store, responses, marts, topic, f"{work}/run", as_of, seed)
     return _stored_rows(store)
 
 
 def run_incremental_response_ingest(spark, tables_dir):
-    """Stream the landed responses file into a snapshot copy until all input is read."""
+    """Stream the landed responses into a snapshot copy until all input is read."""
     work = run_dir(spark, "stream-ingest")
     store = _store_copy(spark, tables_dir, work)
     job = ResponseIngest(spark, store, f"{work}/stream")
-    source = read_response_stream(spark, tables_dir, "search_responses.parquet")
+    source = tables.stream_search_responses(spark, tables_dir)
     job.start(source, available_now=True).awaitTermination()
     return _stored_rows(store)
 
@@ -220,7 +222,7 @@ def run_refresh_marts_one_day(spark, tables_dir):
     staging = marts.publish_staging(_raw(spark, tables_dir))
     marts.build_top_tracks(staging)
     marts.build_artist_stats(staging)
-    marts.refresh_day(_raw(spark, tables_dir), as_of, f"{marts.path}/refresh-work")
+    marts.refresh_days(_raw(spark, tables_dir), [as_of], f"{marts.path}/refresh-work")
     return marts.read_top_tracks()
 
 
@@ -259,8 +261,7 @@ def run_publish_track_messages(spark, tables_dir):
 def _consumed_feed(spark, tables_dir) -> live.LiveFeed:
     work = run_dir(spark, "feed")
     feed = live.LiveFeed(f"{work}/live_feed", f"{work}/rejects", f"{work}/checkpoint")
-    source = FileTopic(spark, tables_dir, "track_messages.parquet")
-    feed.run_available(source.read_stream())
+    feed.run_available(tables.stream_track_messages(spark, tables_dir))
     return feed
 
 
@@ -387,14 +388,14 @@ def run_artist_market_pivot(spark, tables_dir):
 
 
 def run_artist_market_matrix_all(spark, tables_dir):
-    """The artist-by-market matrix with a column for every market charted that day."""
+    """The matrix of all artists charted that day, with a column for every market."""
     as_of = report_date(spark, tables_dir)
     raw = _raw(spark, tables_dir)
     # The market codes of one day: a metadata-sized list.
     codes = sorted(
         r[0] for r in reports.day_slice(raw, as_of).select("country").distinct().collect()
     )
-    return reports.artist_market_pivot(reports.artist_market_presence(raw, as_of), codes)
+    return reports.artist_market_pivot(reports.artist_market_means(raw, as_of), codes)
 
 
 def run_popularity_distribution(spark, tables_dir):

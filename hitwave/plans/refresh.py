@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from hitwave.plans import ingest, models
 from hitwave.plans.store import PartitionedTable, TrackStore
+from hitwave.sources.marks import ChangedDays, HighWaterMark
 from hitwave.streaming.topic import FileTopic, message_values
 
 
@@ -53,15 +54,18 @@ def ingest_into_store(
 
     A slice is requested when any landed response exists for it (for ``as_of`` only,
     or for every landed day).  An empty result empties the slice; a slice with a row
-    that breaks a column length limit keeps its stored rows and is reported.
+    that breaks a column length limit keeps its stored rows and is reported, also in the
+    table ``refused_slices`` under ``work_path``.
     """
     if as_of is not None:
         responses = responses.where(F.col("fetch_date") == F.lit(as_of).cast("date"))
     if quarantine_path is not None:
-        ingest.quarantine(responses).write.mode("append").parquet(quarantine_path)
+        # A rerun replaces the bad responses of its slices instead of adding them again.
+        bad = ingest.quarantine(responses).write.mode("overwrite").partitionBy("fetch_date", "country")
+        bad.option("partitionOverwriteMode", "dynamic").parquet(quarantine_path)
     batch = _materialise(spark, ingest.ingest(responses, seed=seed), f"{work_path}/batch")
     conformed = ingest.conform(batch)
-    refused_df = ingest.refused_slices(conformed)
+    refused_df = _materialise(spark, ingest.refused_slices(conformed), f"{work_path}/refused_slices")
     refused = [(r["fetch_date"], r["country"]) for r in refused_df.collect()]
     requested = ingest.requested_slices(responses).join(
         refused_df, ["fetch_date", "country"], "left_anti"
@@ -140,19 +144,24 @@ class Marts:
         """Whether both dated marts have been built before."""
         return self.top_tracks.exists() and self.artist_stats.exists()
 
-    def refresh(self, raw: DataFrame, as_of: dt.date, work_path: str) -> None:
-        """Bring all marts up to date after a change to the ``as_of`` date only.
+    def refresh(self, store: TrackStore, as_of: dt.date, work_path: str) -> None:
+        """Bring all marts up to date with the snapshot.
 
-        Existing dated marts get only that date rewritten; the first run builds them in
-        full.  The momentum mart covers one date and is always rebuilt.
+        Existing dated marts get the dates rewritten that were written to the snapshot
+        since the last refresh; the first run builds them in full.  The momentum mart
+        covers one date and is always rebuilt.
         """
+        raw = store.read()
         staging = self.publish_staging(raw)
+        applied = HighWaterMark(self.spark, f"{self.path}/snapshot_changes")
+        latest, days = ChangedDays(self.spark, store.path).since(applied.recorded())
         if self.exist():
-            self.refresh_day(raw, as_of, work_path)
+            self.refresh_days(raw, sorted({as_of, *days}), work_path)
         else:
             self.build_top_tracks(staging)
             self.build_artist_stats(staging)
         self.build_momentum(staging, as_of)
+        applied.record(latest)
 
     def rebuild(self, raw: DataFrame, as_of: dt.date) -> None:
         """Rebuild all marts from the snapshot, replacing the previous build."""
@@ -161,11 +170,10 @@ class Marts:
         self.build_artist_stats(staging)
         self.build_momentum(staging, as_of)
 
-    def refresh_day(self, raw: DataFrame, as_of: dt.date, work_path: str) -> None:
-        """Rewrite only the ``as_of`` date of the dated marts from that date's rows."""
-        day = raw.where(F.col("fetch_date") == F.lit(as_of).cast("date"))
-        staging = models.staging_tracks(day)
-        requested = self.spark.createDataFrame([(as_of,)], "fetch_date date")
+    def refresh_days(self, raw: DataFrame, days: list[dt.date], work_path: str) -> None:
+        """Rewrite only some dates of the dated marts from these dates' rows."""
+        staging = models.staging_tracks(raw.where(F.col("fetch_date").isin(days)))
+        requested = self.spark.createDataFrame([(day,) for day in days], "fetch_date date")
         self.top_tracks.replace_slices(
             models.top_tracks_mart(staging), requested, f"{work_path}/top_tracks"
         )
@@ -200,13 +208,12 @@ def hourly_refresh(
 ) -> IngestResult:
     """Ingest the day's latest runs, bring staging and marts up to date, publish the day's rows.
 
-    Only the ``as_of`` slices change, so existing dated marts are refreshed for that
-    date alone instead of being rebuilt over all history.
+    Existing dated marts are refreshed for the dates that changed since their last refresh,
+    by this job or another one, instead of being rebuilt over all history.
     """
     result = ingest_into_store(
         spark, store, responses, f"{work_path}/ingest", as_of, seed, f"{work_path}/quarantine"
     )
-    raw = store.read()
-    marts.refresh(raw, as_of, f"{work_path}/marts")
-    publish_day(raw, as_of, topic)
+    marts.refresh(store, as_of, f"{work_path}/marts")
+    publish_day(store.read(), as_of, topic)
     return result

@@ -232,7 +232,7 @@ def popularity_distribution_approx(raw: DataFrame, accuracy: int = 10000) -> Dat
     )
 
 
-def distinct_tracks_daily_approx(raw: DataFrame, lg_entries: int = 12) -> DataFrame:
+def distinct_tracks_daily_approx(raw: DataFrame, lg_entries: int = 14) -> DataFrame:
     """Approximate distinct track ids per market and day (theta sketches).
 
     Exact below 2**lg_entries distinct ids per group; bounded memory per group.
@@ -301,8 +301,18 @@ def artist_market_presence(
     )
     chosen = top_n(totals, _artist_order(), n).where(F.col("artist_name").isNotNull())
     kept = per_market.join(F.broadcast(chosen.select("artist_name")), "artist_name", "left_semi")
+    return _market_means(kept)
+
+
+def artist_market_means(raw: DataFrame, as_of: dt.date) -> DataFrame:
+    """The rounded mean of every named artist of the day in each market they charted."""
+    day = day_slice(raw, as_of).where(F.col("artist_name").isNotNull())
+    return _market_means(day.groupBy("artist_name", "country").agg(*_sum_count()))
+
+
+def _market_means(per_market: DataFrame) -> DataFrame:
     avg_pop = mean_1dp_from_parts(F.col("_sum"), F.col("_n"))
-    return kept.select(
+    return per_market.select(
         "artist_name",
         "country",
         avg_pop.alias("avg_pop"),

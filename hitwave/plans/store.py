@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hitwave import schemas
-from hitwave.sources.marks import HighWaterMark
+from hitwave.sources.marks import ChangedDays, HighWaterMark
 
 
 def _sql_literal(value, data_type: T.DataType) -> str:
@@ -230,6 +230,8 @@ class TrackStore(PartitionedTable):
         ``requested`` lists the slices to rebuild; those without batch rows end empty.
         Rows of other markets on the same days keep their ids and write times.
         """
+        days = requested.select("fetch_date").distinct().collect()
+        ChangedDays(self.spark, self.path).record([r[0] for r in days])
         base = self.next_id()
         staged = self.replace_slices(
             self.conform(batch, base), requested.select("fetch_date", "country"), work_path
@@ -250,6 +252,7 @@ class TrackStore(PartitionedTable):
         winners = keyed.groupBy(*key).agg(F.min(F.struct("_order", *[c for c in batch.columns if c not in key])).alias("_w"))
         winners = winners.select(*key, *[F.col(f"_w.{c}").alias(c) for c in batch.columns if c not in key])
         dates = [r[0] for r in batch.select("fetch_date").distinct().collect()]
+        ChangedDays(self.spark, self.path).record(dates)
         stored = self.read().where(F.col("fetch_date").isin(dates)).select(*key)
         new_keyed = winners.join(stored, key, "left_anti")
         nulls = batch.where(F.col("track_id").isNull())

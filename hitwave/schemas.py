@@ -64,23 +64,23 @@ TRACK_MESSAGES = T.StructType(
     ]
 )
 
-# A search response body.  Items stay maps of raw JSON text so that an absent key
-# can be told apart from a JSON null; error is kept as raw text.
+# A search response body.  Each item stays raw JSON text, so that an odd one does not
+# spoil the others and an absent key can be told apart from a JSON null.
 RESPONSE_BODY = T.StructType(
     [
         T.StructField(
             "tracks",
             T.StructType(
-                [T.StructField("items", T.ArrayType(T.MapType(T.StringType(), T.StringType())))]
+                [T.StructField("items", T.ArrayType(T.StringType()))]
             ),
         ),
-        T.StructField("error", T.StringType()),
         T.StructField("_corrupt_record", T.StringType()),
     ]
 )
 
-ARTISTS = T.ArrayType(T.StructType([T.StructField("name", T.StringType())]))
-ALBUM = T.StructType([T.StructField("name", T.StringType())])
+# The keys of one item, and an object with a name (an album or an artist).
+ITEM = T.MapType(T.StringType(), T.StringType())
+NAMED = T.StructType([T.StructField("name", T.StringType())])
 
 # One message of the track topic.
 MESSAGE_FIELDS = ["track_id", "track_name", "artist_name", "country", "popularity"]

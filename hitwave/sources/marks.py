@@ -9,6 +9,9 @@ underscore, which Spark's file listing skips, so it never shows up as data.
 
 from __future__ import annotations
 
+import datetime as dt
+import time
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +26,7 @@ class HighWaterMark:
         self.spark = spark
         self.path = f"{table_path.rstrip('/')}/{MARK_FOLDER}"
 
-    def _recorded(self) -> int | None:
+    def recorded(self) -> int | None:
         try:
             return self.spark.read.schema("mark long").parquet(self.path).agg(F.max("mark")).first()[0]
         except AnalysisException as err:
@@ -33,7 +36,7 @@ class HighWaterMark:
 
     def current(self, table: DataFrame, column: str) -> int | None:
         """The greatest value handed out; scans ``table`` once if no mark was recorded."""
-        recorded = self._recorded()
+        recorded = self.recorded()
         if recorded is not None:
             return recorded
         top = table.agg(F.max(column)).first()[0]
@@ -46,3 +49,32 @@ class HighWaterMark:
             self.spark.createDataFrame([(int(value),)], "mark long").coalesce(1).write.mode(
                 "append"
             ).parquet(self.path)
+
+
+class ChangedDays:
+    """Which chart days of the table at ``table_path`` were written, in order of writing.
+
+    A writer records its days before it touches the data, so a stopped write is listed too.
+    """
+
+    def __init__(self, spark: SparkSession, table_path: str) -> None:
+        self.spark = spark
+        self.path = f"{table_path.rstrip('/')}/_changed_days"
+
+    def record(self, days: list[dt.date]) -> None:
+        if days:
+            rows = [(time.time_ns(), day) for day in days]
+            written = self.spark.createDataFrame(rows, "change long, fetch_date date")
+            written.coalesce(1).write.mode("append").parquet(self.path)
+
+    def since(self, change: int | None) -> tuple[int | None, list[dt.date]]:
+        """The latest change, and the distinct days written after ``change``."""
+        try:
+            changes = self.spark.read.schema("change long, fetch_date date").parquet(self.path)
+            latest = changes.agg(F.max("change")).first()[0]
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+                return change, []
+            raise
+        later = changes.where(F.col("change") > (change or 0)).select("fetch_date").distinct()
+        return latest, [r[0] for r in later.collect()]

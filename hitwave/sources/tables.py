@@ -18,15 +18,29 @@ def _read(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(tables_dir, name))
 
 
+def _stream(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
+    """A whole table as a stream, be it a single file or a folder, partitioned or not.
+
+    Spark streams folders; a table that is one file is reached through a glob pattern.
+    A missing table raises an error instead of giving an empty stream.
+    """
+    path = table_path(tables_dir, name)
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
+        path = table_path(tables_dir, f"{{{name}}}")
+    return spark.readStream.schema(schema).parquet(path)
+
+
 def read_raw_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored daily snapshot, one row per (track, market, day)."""
-    return _read(spark, tables_dir, "raw_tracks", schemas.RAW_TRACKS)
+    """The stored daily snapshot, one row per (track, market, day); no rows before its first write."""
+    found = read_raw_tracks_or_none(spark, tables_dir)
+    return spark.createDataFrame([], schemas.RAW_TRACKS) if found is None else found
 
 
 def read_raw_tracks_or_none(spark: SparkSession, tables_dir: str) -> DataFrame | None:
     """The snapshot, or None when the table does not exist yet; other errors propagate."""
     try:
-        df = read_raw_tracks(spark, tables_dir)
+        df = _read(spark, tables_dir, "raw_tracks", schemas.RAW_TRACKS)
         df.schema  # resolves the path
         return df
     except AnalysisException as err:
@@ -40,6 +54,16 @@ def read_search_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read(spark, tables_dir, "search_responses", schemas.SEARCH_RESPONSES)
 
 
+def stream_search_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed search calls as a streaming source."""
+    return _stream(spark, tables_dir, "search_responses", schemas.SEARCH_RESPONSES)
+
+
+def stream_track_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The track topic as a streaming source."""
+    return _stream(spark, tables_dir, "track_messages", schemas.TRACK_MESSAGES)
+
+
 def read_track_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The track topic as a batch: partition, offset, timestamp and JSON value."""
     return _read(spark, tables_dir, "track_messages", schemas.TRACK_MESSAGES)

@@ -10,6 +10,7 @@ from fixtures import AS_OF, responses, snapshot
 from hitwave.plans import refresh
 from hitwave.plans.store import TrackStore
 from hitwave.schemas import RAW_TRACK_FIELDS
+from hitwave.sources import tables
 from hitwave.streaming.responses import ResponseIngest, read_response_stream
 from hitwave.streaming.topic import FileTopic
 
@@ -132,7 +133,7 @@ def test_one_day_refresh_leaves_other_dates_files_alone(spark, scratch):
     changed = raw.where(F.col("fetch_date") != AS_OF).unionByName(
         raw.where(F.col("fetch_date") == AS_OF).withColumn("popularity", F.lit(60))
     )
-    marts.refresh_day(changed, AS_OF, f"{scratch}/refresh")
+    marts.refresh_days(changed, [AS_OF], f"{scratch}/refresh")
     after = _files(marts.top_tracks.path)
     others = {k: v for k, v in before.items() if f"fetch_date={AS_OF}" not in k}
     assert others and all(after.get(k) == v for k, v in others.items())
@@ -160,3 +161,25 @@ def test_hourly_refresh_with_new_run_matches_full_rebuild(spark, scratch):
     assert _table_any(marts.read_momentum()) == _table_any(full.read_momentum())
     fr = marts.read_top_tracks().where((F.col("country") == "FR") & (F.col("fetch_date") == AS_OF))
     assert sorted(r.track_name for r in fr.collect()) == ["Alpha", "Zeta"]
+
+
+def test_marts_follow_days_written_by_other_jobs(spark, data_root, scratch):
+    """Refresh, backfill of all landed days, refresh again: the marts equal a full build."""
+    folder = str(data_root / "sf0.001")
+    store = TrackStore(spark, f"{scratch}/tracks").create(tables.read_raw_tracks(spark, folder))
+    marts, topic = refresh.Marts(spark, f"{scratch}/marts"), FileTopic(spark, f"{scratch}/topic")
+    responses = tables.read_search_responses(spark, folder)
+    truncated = responses.limit(1).withColumns({"response_id": F.lit(-1).cast("long"), "body": F.lit("{")})  # made up
+    responses = responses.unionByName(truncated)
+    as_of = responses.agg(F.max("fetch_date")).first()[0]
+    refresh.hourly_refresh(spark, store, responses, marts, topic, f"{scratch}/run1", as_of)
+    refresh.backfill(spark, store, responses, f"{scratch}/fill", seed=5, quarantine_path=f"{scratch}/bad")
+    bad = spark.read.parquet(f"{scratch}/bad").count()
+    refresh.backfill(spark, store, responses, f"{scratch}/again", seed=5, quarantine_path=f"{scratch}/bad")
+    assert spark.read.parquet(f"{scratch}/bad").count() == bad
+    refresh.hourly_refresh(spark, store, responses, marts, topic, f"{scratch}/run2", as_of, seed=5)
+    full = refresh.Marts(spark, f"{scratch}/full", "full_staging")
+    full.rebuild(store.read(), as_of)
+    for read in ("read_top_tracks", "read_artist_stats", "read_momentum"):
+        kept, built = getattr(marts, read)(), getattr(full, read)()
+        assert kept.exceptAll(built).isEmpty() and built.exceptAll(kept).isEmpty(), read
