@@ -26,8 +26,13 @@ def with_label(docs: DataFrame, labels: DataFrame, label: str, work: WorkFolder)
 
 
 def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
-    """At most `limit` rows, picked by a hash of their id, so reruns pick the same ones."""
-    return rows.orderBy(F.xxhash64("doc_id", F.lit(17)), "doc_id").limit(limit)
+    """At most `limit` rows, picked by a hash of their id, so reruns pick the same ones.
+
+    The ids alone tell how far the sample reaches; only rows up to there move their texts.
+    """
+    place = F.xxhash64("doc_id", F.lit(17))
+    last = rows.select(place.alias("place")).orderBy("place").limit(limit).agg(F.max("place")).first()[0]
+    return rows.filter(place <= F.lit(last)).orderBy(place, "doc_id", "text").limit(limit)
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2, steps: int = 30) -> np.ndarray:
