@@ -12,7 +12,6 @@ through one scan after another, without a shuffle, until every slice was looked
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -140,7 +139,7 @@ def _scan(docs: DataFrame, windows: Windows) -> DataFrame:
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
         for batch in batches:
-            n_words, hits, items = [], batch.column("hits").to_pylist(), batch.column("items").to_pylist()
+            n_words, (n_hit, hits, items) = [], (batch.column(c).to_pylist() for c in ("n_hit", "hits", "items"))
             for block in text_blocks(batch.column("text")):
                 words = Words(block, ALPHANUMERIC, lower=True)
                 n_words.append(words.counts)
@@ -155,9 +154,9 @@ def _scan(docs: DataFrame, windows: Windows) -> DataFrame:
                     own = covered[words.bounds[d] : words.bounds[d + 1]]
                     if hits[block.first + d]:
                         own = own | np.unpackbits(np.frombuffer(hits[block.first + d], np.uint8), count=len(own)).astype(bool)
-                    hits[block.first + d] = np.packbits(own).tobytes()
+                    n_hit[block.first + d], hits[block.first + d] = int(own.sum()), np.packbits(own).tobytes()
                     items[block.first + d] = (items[block.first + d] or []) + [index.names[i] for i in pairs[1][pairs[0] == d]]
-            new = {"n_words": pa.array(np.concatenate([np.zeros(0, np.int64), *n_words])), "hits": pa.array(hits, pa.binary()), "items": pa.array(items, pa.list_(pa.string()))}
+            new = {"n_words": pa.array(np.concatenate([np.zeros(0, np.int64), *n_words])), "n_hit": pa.array(n_hit, pa.int64()), "hits": pa.array(hits, pa.binary()), "items": pa.array(items, pa.list_(pa.string()))}
             yield pa.RecordBatch.from_arrays([new.get(c, batch.column(c) if c not in new else None) for c in batch.schema.names], batch.schema.names)
 
     return docs.mapInArrow(look, docs.schema)
@@ -180,7 +179,8 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
     slices = int(total // SLICE_WORDS) + 1
     state = docs.select(
         F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{text_col}`").alias("text"),
-        F.lit(None).cast("long").alias("n_words"), F.lit(None).cast("binary").alias("hits"), F.lit(None).cast("array<string>").alias("items"),
+        F.lit(None).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_hit"),
+        F.lit(None).cast("binary").alias("hits"), F.lit(None).cast("array<string>").alias("items"),
     )
     corpus = state.select("text")
     for k in range(slices):
@@ -192,13 +192,6 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
         counts = _corpus_counts(corpus, np.concatenate([w for _, w in own]))
         state = _scan(state, Windows.build(own, counts, window))
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hit = [int(np.unpackbits(np.frombuffer(x, np.uint8)).sum()) if x else 0 for x in batch.column("hits").to_pylist()]
-            names = [sorted(set(x or ())) for x in batch.column("items").to_pylist()]
-            sha = [hashlib.sha256(",".join(x).encode()).hexdigest() for x in names]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_words"), pa.array(hit, pa.int64()), pa.array([len(x) for x in names], pa.int64()), pa.array(sha, pa.string())], ["doc_id", "n_words", "n_hit", "n_items", "items_sha256"])
-
-    kind = state.schema["doc_id"].dataType.simpleString()
-    result = state.drop("text").mapInArrow(digest, f"doc_id {kind}, n_words long, n_hit long, n_items long, items_sha256 string")
+    names = F.array_sort(F.array_distinct(F.coalesce("items", F.array().cast("array<string>"))))
+    result = state.select("doc_id", "n_words", "n_hit", F.size(names).cast("long").alias("n_items"), F.sha2(F.array_join(names, ","), 256).alias("items_sha256"))
     return result.withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * HIT_SHARE >= F.col("n_words")))
