@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitwave.llm.storage import WorkFolder
+from hitwave.llm.storage import WorkFolder, small_side
 
 #: Filter bits for each row, and the largest filter (32 MB) that is sent to executors.
 BITS_PER_ROW = 16
@@ -99,9 +99,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     flagged = work.saved(digests.mapInArrow(flag, "doc_id " + digests.schema["doc_id"].dataType.simpleString() + ", digest binary, row long, maybe boolean"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first")
     groups = flagged.filter("maybe").groupBy("digest").agg(first, F.count("*").alias("group_size"))
+    # Written first, so that Spark can split the rows of one very large group in the join.
+    groups = small_side(work.saved(groups.filter("group_size > 1")))
     grouped = (
         flagged.filter("maybe")
-        .join(groups.filter("group_size > 1"), "digest", "left")
+        .join(groups, "digest", "left")
         .select("doc_id", F.when(F.col("first").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("keep_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"), F.coalesce(F.col("first.row") == F.col("row"), F.lit(True)).alias("kept"), "digest")
     )
     single = flagged.filter("NOT maybe").select("doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "digest")
