@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from hitwave.llm.bitmaps import holds, key_bitmap
 from hitwave.llm.components import connected_components
-from hitwave.llm.storage import WorkFolder
+from hitwave.llm.storage import WorkFolder, small_side
 from hitwave.llm.words import SPACED, TextBlock, Words, mix, text_blocks
 
 SHINGLE_WORDS = 5
@@ -194,5 +194,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     roots = connected_components(links, work)
     placed = work.saved(sketched.select("doc_id", "n_shingles", "node").join(roots, "node", "left").select("doc_id", "n_shingles", F.coalesce("root", "node").alias("root")))
     groups = placed.filter("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("n")).filter("n > 1")
-    joined = placed.join(groups.drop("n"), "root", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    # Written first, so that Spark can split the rows of one very large group in the join.
+    joined = placed.join(small_side(work.saved(groups.drop("n"))), "root", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
     return joined.select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull()).alias("kept"))
