@@ -4,13 +4,14 @@ Every job takes ``(spark, tables_dir)``: the folder holds ``raw_tracks``,
 ``search_responses``, ``track_messages`` and ``markets`` as Parquet.  Parameters
 have defaults taken from the data, so a job runs as is:
 
-* report date: the latest ``fetch_date`` in raw_tracks (for ingestion jobs, the
+* ``as_of``, the report date: the latest ``fetch_date`` in raw_tracks (for ingestion jobs, the
   latest landed ``fetch_date`` in search_responses);
-* market: ``US``;
-* artist: the artist with the most snapshot rows (ties: smallest name).
+* ``market``: ``US``;
+* ``artist``: the artist with the most snapshot rows (ties: smallest name).
 
-Jobs that write (the snapshot store, marts, topic, streaming sinks) work on copies
-in a fresh folder under ``spark.checkpoint.dir``; the input folder is only read.
+Jobs that change the snapshot take ``store``, the folder of a running system, whose
+``raw_tracks`` (and marts and topic) they change in place.  Without it they work on a
+copy in a fresh folder under ``spark.checkpoint.dir``; the input folder is only read.
 Each job returns a DataFrame; nothing is collected except scalars and
 metadata-sized lists (dates, markets).
 """
@@ -62,8 +63,10 @@ def _raw(spark, d):
     return tables.read_raw_tracks(spark, d)
 
 
-def _store_copy(spark: SparkSession, tables_dir: str, work: str) -> TrackStore:
-    """A writable snapshot store holding a copy of the input raw_tracks."""
+def _store(spark: SparkSession, tables_dir: str, work: str, store: str | None) -> TrackStore:
+    """The snapshot in the folder ``store``; without one, a copy of the input raw_tracks in ``work``."""
+    if store is not None:
+        return TrackStore(spark, f"{store}/raw_tracks").ensure()
     return TrackStore(spark, f"{work}/raw_tracks").create(_raw(spark, tables_dir))
 
 
@@ -110,74 +113,93 @@ def run_conform_track_rows(spark, tables_dir):
     return ingest.conform(scored).select("country", "fetch_date", "rank", "valid", "problem")
 
 
-def run_ingest_search_results(spark, tables_dir):
-    """The latest day's scored chart rows, written into a copy of the snapshot."""
-    as_of = ingest_date(spark, tables_dir)
+def run_ingest_search_results(
+    spark, tables_dir, as_of: dt.date | None = None, seed: int = 0, store: str | None = None
+):
+    """The scored chart rows of one day (default: the latest landed), also written into the snapshot."""
+    as_of = as_of or ingest_date(spark, tables_dir)
     work = run_dir(spark, "ingest")
-    store = _store_copy(spark, tables_dir, work)
-    responses = tables.read_search_responses(spark, tables_dir)
     result = refresh.ingest_into_store(
-        spark, store, responses, f"{work}/ingest", as_of, quarantine_path=f"{work}/quarantine"
+        spark,
+        _store(spark, tables_dir, work, store),
+        tables.read_search_responses(spark, tables_dir),
+        f"{work}/ingest",
+        as_of,
+        seed,
+        f"{store or work}/quarantine",
     )
     return result.batch.select(*ingest.BATCH_COLUMNS)
 
 
-def run_ingest_summary(spark, tables_dir):
+def run_ingest_summary(spark, tables_dir, as_of: dt.date | None = None):
     """Per market landed on the latest day: rows one ingestion produced and their top score (0 when none)."""
-    as_of = ingest_date(spark, tables_dir)
+    as_of = as_of or ingest_date(spark, tables_dir)
     responses = tables.read_search_responses(spark, tables_dir)
     return ingest.summary(responses, ingest.ingest(responses, as_of), as_of)
 
 
-def run_replace_day_slice(spark, tables_dir, market: str = DEFAULT_MARKET):
-    """Replace the (latest day, market) slice of a snapshot copy with a fresh ingest."""
-    as_of = ingest_date(spark, tables_dir)
+def run_replace_day_slice(
+    spark,
+    tables_dir,
+    as_of: dt.date | None = None,
+    market: str = DEFAULT_MARKET,
+    seed: int = 0,
+    store: str | None = None,
+):
+    """Replace one market's day in the snapshot by a fresh ingest; it ends empty if nothing landed for it."""
+    as_of = as_of or ingest_date(spark, tables_dir)
     work = run_dir(spark, "replace")
-    store = _store_copy(spark, tables_dir, work)
-    responses = tables.read_search_responses(spark, tables_dir).where(F.col("country") == market)
-    refresh.ingest_into_store(spark, store, responses, f"{work}/ingest", as_of)
-    return _stored_rows(store)
+    tracks = _store(spark, tables_dir, work, store)
+    requested = spark.createDataFrame([(as_of, market)], "fetch_date date, country string")
+    responses = tables.read_search_responses(spark, tables_dir)
+    refresh.ingest_into_store(spark, tracks, responses, f"{work}/ingest", as_of, seed, requested=requested)
+    return _stored_rows(tracks)
 
 
-def run_insert_if_absent(spark, tables_dir):
-    """Add the latest day's ingest to a snapshot copy, keeping stored keys."""
-    as_of = ingest_date(spark, tables_dir)
+def run_insert_if_absent(
+    spark, tables_dir, as_of: dt.date | None = None, seed: int = 0, store: str | None = None
+):
+    """Add one day's ingest to the snapshot, keeping the rows of stored keys."""
+    as_of = as_of or ingest_date(spark, tables_dir)
     work = run_dir(spark, "insert")
-    store = _store_copy(spark, tables_dir, work)
-    batch = ingest.ingest(tables.read_search_responses(spark, tables_dir), as_of)
-    store.insert_if_absent(batch, f"{work}/insert")
-    return _stored_rows(store)
+    tracks = _store(spark, tables_dir, work, store)
+    batch = ingest.ingest(tables.read_search_responses(spark, tables_dir), as_of, seed)
+    tracks.insert_if_absent(batch, f"{work}/insert")
+    return _stored_rows(tracks)
 
 
-def run_backfill_raw_tracks(spark, tables_dir):
-    """Rebuild every (day, market) slice of a snapshot copy that landed responses cover."""
+def run_backfill_raw_tracks(spark, tables_dir, seed: int = 0, store: str | None = None):
+    """Rebuild every (day, market) slice of the snapshot that landed responses cover."""
     work = run_dir(spark, "backfill")
-    store = _store_copy(spark, tables_dir, work)
+    tracks = _store(spark, tables_dir, work, store)
     responses = tables.read_search_responses(spark, tables_dir)
-    refresh.backfill(spark, store, responses, f"{work}/ingest", quarantine_path=f"{work}/quarantine")
-    return _stored_rows(store)
+    refresh.backfill(spark, tracks, responses, f"{work}/ingest", seed, f"{store or work}/quarantine")
+    return _stored_rows(tracks)
 
 
-def run_hourly_refresh(spark, tables_dir, as_of: dt.date | None = None, seed: int = 0):
-    """The hourly job for one day (default: the latest landed) on copies: ingest, marts, publish; the snapshot after it."""
+def run_hourly_refresh(
+    spark, tables_dir, as_of: dt.date | None = None, seed: int = 0, store: str | None = None
+):
+    """The hourly job for one day (default: the latest landed): ingest, marts, publish; the snapshot after it."""
     as_of = as_of or ingest_date(spark, tables_dir)
     work = run_dir(spark, "refresh")
-    store = _store_copy(spark, tables_dir, work)
-    marts = refresh.Marts(spark, f"{work}/marts")
-    topic = FileTopic(spark, f"{work}/topic")
+    tracks = _store(spark, tables_dir, work, store)
+    marts = refresh.Marts(spark, f"{store or work}/marts")
+    topic = FileTopic(spark, f"{store or work}/topic")
     responses = tables.read_search_responses(spark, tables_dir)
-    refresh.hourly_refresh(spark, store, responses, marts, topic, f"{work}/run", as_of, seed)
-    return _stored_rows(store)
+    quarantine = f"{store or work}/quarantine"
+    refresh.hourly_refresh(spark, tracks, responses, marts, topic, f"{work}/run", as_of, seed, quarantine)
+    return _stored_rows(tracks)
 
 
-def run_incremental_response_ingest(spark, tables_dir):
-    """Stream the landed responses into a snapshot copy until all input is read."""
+def run_incremental_response_ingest(spark, tables_dir, seed: int = 0, store: str | None = None):
+    """Stream the landed responses into the snapshot until all input is read."""
     work = run_dir(spark, "stream-ingest")
-    store = _store_copy(spark, tables_dir, work)
-    job = ResponseIngest(spark, store, f"{work}/stream")
+    tracks = _store(spark, tables_dir, work, store)
+    job = ResponseIngest(spark, tracks, f"{store or work}/stream", seed)
     source = tables.stream_search_responses(spark, tables_dir)
     job.start(source, available_now=True).awaitTermination()
-    return _stored_rows(store)
+    return _stored_rows(tracks)
 
 
 # ----------------------------------------------------------------------- models
@@ -208,16 +230,16 @@ def run_build_artist_stats_mart(spark, tables_dir):
     return marts.read_artist_stats()
 
 
-def run_build_artist_momentum_mart(spark, tables_dir):
+def run_build_artist_momentum_mart(spark, tables_dir, as_of: dt.date | None = None):
     """The artist momentum mart of the latest chart day, written as a table and read back."""
     marts = _marts(spark)
-    marts.build_momentum(marts.publish_staging(_raw(spark, tables_dir)), report_date(spark, tables_dir))
+    marts.build_momentum(marts.publish_staging(_raw(spark, tables_dir)), as_of or report_date(spark, tables_dir))
     return marts.read_momentum()
 
 
-def run_refresh_marts_one_day(spark, tables_dir):
+def run_refresh_marts_one_day(spark, tables_dir, as_of: dt.date | None = None):
     """Build the dated marts, then refresh only the report date from the current snapshot."""
-    as_of = report_date(spark, tables_dir)
+    as_of = as_of or report_date(spark, tables_dir)
     marts = _marts(spark)
     staging = marts.publish_staging(_raw(spark, tables_dir))
     marts.build_top_tracks(staging)
@@ -250,9 +272,9 @@ def run_artist_rising_streaks(spark, tables_dir):
 # ------------------------------------------------------------------------ topic
 
 
-def run_publish_track_messages(spark, tables_dir):
+def run_publish_track_messages(spark, tables_dir, as_of: dt.date | None = None):
     """Publish the latest day's snapshot rows to a new file topic and read the message values back."""
-    as_of = report_date(spark, tables_dir)
+    as_of = as_of or report_date(spark, tables_dir)
     topic = FileTopic(spark, f"{run_dir(spark, 'topic')}/topic")
     topic.publish(message_values(_raw(spark, tables_dir), as_of))
     return topic.read().select("value")
@@ -301,51 +323,51 @@ def run_raw_tracks_quality_profile(spark, tables_dir):
 # ---------------------------------------------------------------------- reports
 
 
-def run_daily_kpis(spark, tables_dir):
+def run_daily_kpis(spark, tables_dir, as_of: dt.date | None = None):
     """Distinct track names, artists and markets on the latest chart day; zeros without a table."""
     raw = tables.read_raw_tracks_or_none(spark, tables_dir)
     if raw is None:
         return reports.daily_kpis(None, dt.date.today(), spark)
-    return reports.daily_kpis(raw, report_date(spark, tables_dir))
+    return reports.daily_kpis(raw, as_of or report_date(spark, tables_dir))
 
 
-def run_daily_kpis_approx(spark, tables_dir):
+def run_daily_kpis_approx(spark, tables_dir, as_of: dt.date | None = None):
     """The headline counts of the latest chart day from theta sketches."""
-    return reports.daily_kpis_approx(_raw(spark, tables_dir), report_date(spark, tables_dir))
+    return reports.daily_kpis_approx(_raw(spark, tables_dir), as_of or report_date(spark, tables_dir))
 
 
-def run_top_artists_global(spark, tables_dir):
+def run_top_artists_global(spark, tables_dir, as_of: dt.date | None = None):
     """Top five artists of the latest chart day across markets, with labels."""
-    return reports.top_artists(_raw(spark, tables_dir), report_date(spark, tables_dir))
+    return reports.top_artists(_raw(spark, tables_dir), as_of or report_date(spark, tables_dir))
 
 
-def run_top_artists_market(spark, tables_dir):
+def run_top_artists_market(spark, tables_dir, as_of: dt.date | None = None, market: str = DEFAULT_MARKET):
     """Top five artists of the latest chart day in the default market, with labels."""
-    return reports.top_artists(_raw(spark, tables_dir), report_date(spark, tables_dir), DEFAULT_MARKET)
+    return reports.top_artists(_raw(spark, tables_dir), as_of or report_date(spark, tables_dir), market)
 
 
-def run_top_artists_per_market(spark, tables_dir):
+def run_top_artists_per_market(spark, tables_dir, as_of: dt.date | None = None):
     """Top five artists of the latest chart day in every market."""
-    return reports.top_artists_per_market(_raw(spark, tables_dir), report_date(spark, tables_dir))
+    return reports.top_artists_per_market(_raw(spark, tables_dir), as_of or report_date(spark, tables_dir))
 
 
-def run_top_tracks_global(spark, tables_dir):
+def run_top_tracks_global(spark, tables_dir, as_of: dt.date | None = None):
     """Top ten tracks of the latest chart day, each at its best score in any market's top ten."""
-    as_of = report_date(spark, tables_dir)
+    as_of = as_of or report_date(spark, tables_dir)
     return reports.top_tracks_global(reports.top_tracks_of_day(_raw(spark, tables_dir), as_of), as_of)
 
 
-def run_top_tracks_market(spark, tables_dir):
+def run_top_tracks_market(spark, tables_dir, as_of: dt.date | None = None, market: str = DEFAULT_MARKET):
     """The default market's top-ten chart of the latest chart day, with labels."""
-    as_of = report_date(spark, tables_dir)
+    as_of = as_of or report_date(spark, tables_dir)
     top = reports.top_tracks_of_day(_raw(spark, tables_dir), as_of)
-    return reports.top_tracks_market(top, as_of, DEFAULT_MARKET)
+    return reports.top_tracks_market(top, as_of, market)
 
 
-def run_market_popularity(spark, tables_dir):
+def run_market_popularity(spark, tables_dir, as_of: dt.date | None = None):
     """Mean score per market on the latest chart day, with display names."""
     return reports.market_popularity(
-        _raw(spark, tables_dir), tables.read_markets(spark, tables_dir), report_date(spark, tables_dir)
+        _raw(spark, tables_dir), tables.read_markets(spark, tables_dir), as_of or report_date(spark, tables_dir)
     )
 
 
@@ -358,38 +380,38 @@ def _momentum(spark, tables_dir, as_of):
     return models.artist_momentum_mart(models.staging_tracks(_raw(spark, tables_dir)), as_of)
 
 
-def run_momentum_global(spark, tables_dir):
+def run_momentum_global(spark, tables_dir, as_of: dt.date | None = None):
     """Eight artists with the highest mean momentum across markets on the latest chart day."""
-    as_of = report_date(spark, tables_dir)
+    as_of = as_of or report_date(spark, tables_dir)
     return reports.momentum_global(_momentum(spark, tables_dir, as_of))
 
 
-def run_momentum_market(spark, tables_dir):
+def run_momentum_market(spark, tables_dir, as_of: dt.date | None = None, market: str = DEFAULT_MARKET):
     """Eight artists with the highest momentum in the default market on the latest chart day."""
-    as_of = report_date(spark, tables_dir)
-    return reports.momentum_market(_momentum(spark, tables_dir, as_of), DEFAULT_MARKET)
+    as_of = as_of or report_date(spark, tables_dir)
+    return reports.momentum_market(_momentum(spark, tables_dir, as_of), market)
 
 
-def run_momentum_leaders_per_market(spark, tables_dir):
+def run_momentum_leaders_per_market(spark, tables_dir, as_of: dt.date | None = None):
     """Eight highest-momentum artists in every market on the latest chart day."""
-    as_of = report_date(spark, tables_dir)
+    as_of = as_of or report_date(spark, tables_dir)
     return reports.momentum_leaders_per_market(_momentum(spark, tables_dir, as_of))
 
 
-def run_artist_market_presence(spark, tables_dir):
+def run_artist_market_presence(spark, tables_dir, as_of: dt.date | None = None):
     """For the day's ten best artists, their mean score in each market they charted."""
-    return reports.artist_market_presence(_raw(spark, tables_dir), report_date(spark, tables_dir))
+    return reports.artist_market_presence(_raw(spark, tables_dir), as_of or report_date(spark, tables_dir))
 
 
-def run_artist_market_pivot(spark, tables_dir):
+def run_artist_market_pivot(spark, tables_dir, as_of: dt.date | None = None):
     """Artist-by-market matrix of the day's ten best artists over the five dashboard markets."""
-    presence = reports.artist_market_presence(_raw(spark, tables_dir), report_date(spark, tables_dir))
+    presence = reports.artist_market_presence(_raw(spark, tables_dir), as_of or report_date(spark, tables_dir))
     return reports.artist_market_pivot(presence)
 
 
-def run_artist_market_matrix_all(spark, tables_dir):
+def run_artist_market_matrix_all(spark, tables_dir, as_of: dt.date | None = None):
     """The matrix of all artists charted that day, with a column for every market."""
-    as_of = report_date(spark, tables_dir)
+    as_of = as_of or report_date(spark, tables_dir)
     raw = _raw(spark, tables_dir)
     # The market codes of one day: a metadata-sized list.
     codes = sorted(
@@ -398,9 +420,9 @@ def run_artist_market_matrix_all(spark, tables_dir):
     return reports.artist_market_pivot(reports.artist_market_means(raw, as_of), codes)
 
 
-def run_popularity_distribution(spark, tables_dir):
+def run_popularity_distribution(spark, tables_dir, as_of: dt.date | None = None):
     """Box-plot summary of scores per dashboard market on the latest chart day."""
-    return reports.popularity_distribution(_raw(spark, tables_dir), report_date(spark, tables_dir))
+    return reports.popularity_distribution(_raw(spark, tables_dir), as_of or report_date(spark, tables_dir))
 
 
 def run_popularity_distribution_daily(spark, tables_dir):
@@ -418,19 +440,19 @@ def run_distinct_tracks_daily_approx(spark, tables_dir):
     return reports.distinct_tracks_daily_approx(_raw(spark, tables_dir))
 
 
-def run_top_albums_global(spark, tables_dir):
+def run_top_albums_global(spark, tables_dir, as_of: dt.date | None = None):
     """Top eight album titles of the latest chart day across markets."""
-    return reports.top_albums(_raw(spark, tables_dir), report_date(spark, tables_dir))
+    return reports.top_albums(_raw(spark, tables_dir), as_of or report_date(spark, tables_dir))
 
 
-def run_top_albums_market(spark, tables_dir):
+def run_top_albums_market(spark, tables_dir, as_of: dt.date | None = None, market: str = DEFAULT_MARKET):
     """Top eight album titles of the latest chart day in the default market."""
-    return reports.top_albums(_raw(spark, tables_dir), report_date(spark, tables_dir), DEFAULT_MARKET)
+    return reports.top_albums(_raw(spark, tables_dir), as_of or report_date(spark, tables_dir), market)
 
 
-def run_top_albums_per_market(spark, tables_dir):
+def run_top_albums_per_market(spark, tables_dir, as_of: dt.date | None = None):
     """Top eight album titles of the latest chart day in every market."""
-    return reports.top_albums_per_market(_raw(spark, tables_dir), report_date(spark, tables_dir))
+    return reports.top_albums_per_market(_raw(spark, tables_dir), as_of or report_date(spark, tables_dir))
 
 
 def run_artist_concentration_daily(spark, tables_dir):
@@ -453,15 +475,15 @@ def run_artist_list(spark, tables_dir):
     return reports.artist_list(_raw(spark, tables_dir))
 
 
-def run_artist_timeline_global(spark, tables_dir):
+def run_artist_timeline_global(spark, tables_dir, artist: str | None = None):
     """Daily mean score of the default artist in every market over all history."""
-    return reports.artist_timeline(_raw(spark, tables_dir), default_artist(spark, tables_dir))
+    return reports.artist_timeline(_raw(spark, tables_dir), artist or default_artist(spark, tables_dir))
 
 
-def run_artist_timeline_market(spark, tables_dir):
+def run_artist_timeline_market(spark, tables_dir, market: str = DEFAULT_MARKET, artist: str | None = None):
     """Daily mean score of the default artist in the default market over all history."""
-    artist = default_artist(spark, tables_dir)
-    return reports.artist_timeline(_raw(spark, tables_dir), artist, DEFAULT_MARKET)
+    artist = artist or default_artist(spark, tables_dir)
+    return reports.artist_timeline(_raw(spark, tables_dir), artist, market)
 
 
 def run_artist_timelines(spark, tables_dir):
@@ -469,22 +491,30 @@ def run_artist_timelines(spark, tables_dir):
     return reports.artist_timelines(_raw(spark, tables_dir))
 
 
-def run_report_readiness(spark, tables_dir):
+def run_report_readiness(spark, tables_dir, as_of: dt.date | None = None, market: str = DEFAULT_MARKET, artist: str | None = None):
     """Readiness flags for the single-market view of the default market and artist."""
-    as_of = report_date(spark, tables_dir)
-    artist = default_artist(spark, tables_dir)
+    as_of = as_of or report_date(spark, tables_dir)
+    artist = artist or default_artist(spark, tables_dir)
     raw = _raw(spark, tables_dir)
-    movers = reports.momentum_market(_momentum(spark, tables_dir, as_of), DEFAULT_MARKET)
-    return reports.report_readiness(movers, reports.artist_timeline(raw, artist, DEFAULT_MARKET))
-
-
-def run_dashboard_render(spark, tables_dir):
-    """Every panel of the all-markets dashboard page as (panel, row_json) rows."""
+    movers = reports.momentum_market(_momentum(spark, tables_dir, as_of), market)
+    return reports.report_readiness(movers, reports.artist_timeline(raw, artist, market))
+
+
+def run_dashboard_render(
+    spark,
+    tables_dir,
+    as_of: dt.date | None = None,
+    market: str | None = None,
+    artist: str | None = None,
+):
+    """Every panel of the dashboard page (default: all markets) as (panel, position, row_json) rows."""
     frames = dashboard.render(
         _raw(spark, tables_dir),
         tables.read_markets(spark, tables_dir),
-        report_date(spark, tables_dir),
-        None,
-        default_artist(spark, tables_dir),
+        as_of or report_date(spark, tables_dir),
+        market,
+        artist or default_artist(spark, tables_dir),
+        _consumed_feed(spark, tables_dir).read_feed(spark),
+        run_dir(spark, "dashboard"),
     )
     return dashboard.render_long(frames)

@@ -49,16 +49,22 @@ def ingest_into_store(
     as_of: dt.date | None = None,
     seed: int = 0,
     quarantine_path: str | None = None,
+    requested: DataFrame | None = None,
 ) -> IngestResult:
     """Rebuild each requested slice of ``store`` from the latest landed run.
 
-    A slice is requested when any landed response exists for it (for ``as_of`` only,
-    or for every landed day).  An empty result empties the slice; a slice with a row
+    ``requested`` lists the (fetch_date, country) slices to rebuild; without it, these are
+    the slices with any landed response (for ``as_of`` only, or for every landed day).  A
+    slice without usable hits or without any response ends empty; a slice with a row
     that breaks a column length limit keeps its stored rows and is reported, also in the
     table ``refused_slices`` under ``work_path``.
     """
     if as_of is not None:
         responses = responses.where(F.col("fetch_date") == F.lit(as_of).cast("date"))
+    if requested is None:
+        requested = ingest.requested_slices(responses)
+    else:
+        responses = responses.join(requested, ["fetch_date", "country"], "left_semi")
     if quarantine_path is not None:
         # A rerun replaces the bad responses of its slices instead of adding them again.
         bad = ingest.quarantine(responses).write.mode("overwrite").partitionBy("fetch_date", "country")
@@ -67,9 +73,7 @@ def ingest_into_store(
     conformed = ingest.conform(batch)
     refused_df = _materialise(spark, ingest.refused_slices(conformed), f"{work_path}/refused_slices")
     refused = [(r["fetch_date"], r["country"]) for r in refused_df.collect()]
-    requested = ingest.requested_slices(responses).join(
-        refused_df, ["fetch_date", "country"], "left_anti"
-    )
+    requested = requested.join(refused_df, ["fetch_date", "country"], "left_anti")
     accepted = batch.join(refused_df, ["fetch_date", "country"], "left_anti")
     store.replace_batch(accepted, requested, f"{work_path}/staged")
     rebuilt = [(r["fetch_date"], r["country"]) for r in requested.collect()]
@@ -205,15 +209,15 @@ def hourly_refresh(
     work_path: str,
     as_of: dt.date,
     seed: int = 0,
+    quarantine_path: str | None = None,
 ) -> IngestResult:
     """Ingest the day's latest runs, bring staging and marts up to date, publish the day's rows.
 
     Existing dated marts are refreshed for the dates that changed since their last refresh,
     by this job or another one, instead of being rebuilt over all history.
     """
-    result = ingest_into_store(
-        spark, store, responses, f"{work_path}/ingest", as_of, seed, f"{work_path}/quarantine"
-    )
+    quarantine_path = quarantine_path or f"{work_path}/quarantine"
+    result = ingest_into_store(spark, store, responses, f"{work_path}/ingest", as_of, seed, quarantine_path)
     marts.refresh(store, as_of, f"{work_path}/marts")
     publish_day(store.read(), as_of, topic)
     return result

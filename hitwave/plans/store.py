@@ -3,9 +3,9 @@
 A :class:`PartitionedTable` is a Parquet folder partitioned by its slice columns, so
 a job can replace whole slices the way the snapshot semantics require:
 
-* ``replace_slices`` overwrites exactly the partitions a batch touches (dynamic
-  partition overwrite) and empties touched partitions left without rows (a static
-  ``INSERT OVERWRITE ... PARTITION`` with no rows, through the session catalog).
+* ``replace_slices`` overwrites exactly the requested partitions (dynamic partition
+  overwrite) and empties those left without rows (a static ``INSERT OVERWRITE ...
+  PARTITION`` with no rows, through a short-lived catalog entry).
   Other partitions are never touched, and rerunning with the same batch gives the
   same table.
 * ``append`` adds rows; ``insert_if_absent`` on :class:`TrackStore` appends only
@@ -32,6 +32,8 @@ from hitwave.sources.marks import ChangedDays, HighWaterMark
 
 
 def _sql_literal(value, data_type: T.DataType) -> str:
+    if value is None:
+        return "NULL"
     if isinstance(data_type, T.DateType):
         return f"DATE '{value.isoformat()}'"
     if isinstance(data_type, T.StringType):
@@ -49,7 +51,6 @@ class PartitionedTable:
         path: str,
         schema: T.StructType,
         partition_by: Sequence[str],
-        name: str | None = None,
         sort_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
@@ -57,7 +58,6 @@ class PartitionedTable:
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition_by = list(partition_by)
-        self.name = name or f"hitwave_{uuid.uuid4().hex[:16]}"
         self.data_columns = [f.name for f in schema.fields if f.name not in self.partition_by]
 
     # -------------------------------------------------------------- creation
@@ -100,21 +100,6 @@ class PartitionedTable:
             return self
         return self.create(self.spark.createDataFrame([], self.schema))
 
-    def attach(self) -> PartitionedTable:
-        """Register the table folder in the session catalog, with its current partitions.
-
-        Only emptying a partition needs the catalog (a static ``INSERT OVERWRITE``);
-        all other reads and writes go through the folder.
-        """
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
-        parts = ", ".join(f"`{c}`" for c in self.partition_by)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS `{self.name}` ({cols}) USING parquet "
-            f"PARTITIONED BY ({parts}) LOCATION '{self.path}'"
-        )
-        self.spark.sql(f"ALTER TABLE `{self.name}` RECOVER PARTITIONS")
-        return self
-
     # ------------------------------------------------------------------ reads
 
     def read(self) -> DataFrame:
@@ -137,74 +122,66 @@ class PartitionedTable:
         """Add rows to their slices."""
         self._insert(rows, overwrite=False)
 
-    def _clear(self, values: tuple) -> None:
-        """Empty one partition (a static overwrite with no rows)."""
-        self.attach()
+    def _clear(self, partitions: list[tuple]) -> None:
+        """Empty partitions by static overwrites with no rows; only these need the catalog."""
+        if not partitions:
+            return
+        name = f"hitwave_{uuid.uuid4().hex[:16]}"
         types = {f.name: f.dataType for f in self.schema.fields}
-        empty_select = ", ".join(
-            f"CAST(NULL AS {types[c].simpleString()}) AS `{c}`" for c in self.data_columns
-        )
-        spec = ", ".join(
-            f"`{c}` = {_sql_literal(v, types[c])}" for c, v in zip(self.partition_by, values)
-        )
+        cols = ", ".join(f"`{c}` {t.simpleString()}" for c, t in types.items())
+        parts = ", ".join(f"`{c}`" for c in self.partition_by)
         self.spark.sql(
-            f"INSERT OVERWRITE TABLE `{self.name}` PARTITION ({spec}) "
-            f"SELECT {empty_select} WHERE 1 = 0"
+            f"CREATE TABLE `{name}` ({cols}) USING parquet PARTITIONED BY ({parts}) LOCATION '{self.path}'"
         )
+        nothing = ", ".join(f"CAST(NULL AS {types[c].simpleString()}) AS `{c}`" for c in self.data_columns)
+        for values in partitions:
+            spec = ", ".join(f"`{c}` = {_sql_literal(v, types[c])}" for c, v in zip(self.partition_by, values))
+            self.spark.sql(f"ALTER TABLE `{name}` ADD IF NOT EXISTS PARTITION ({spec})")
+            self.spark.sql(f"INSERT OVERWRITE TABLE `{name}` PARTITION ({spec}) SELECT {nothing} WHERE 1 = 0")
+        self.spark.sql(f"DROP TABLE `{name}`")  # the entry only: the table has its own location
+
+    def _stage(self, rows: DataFrame, requested: DataFrame, work_path: str) -> DataFrame:
+        """Write the new contents of all partitions that ``requested`` touches to ``work_path``.
+
+        Where slices are finer than partitions, that includes the stored rows of the
+        partitions' other slices.
+        """
+        if set(requested.columns) != set(self.partition_by):
+            touched = requested.select(*self.partition_by).distinct()
+            stored = self.read().join(touched, self.partition_by, "left_semi")
+            kept = stored.join(requested, requested.columns, "left_anti")
+            rows = kept.unionByName(self._ordered(rows))
+        self._ordered(rows).write.mode("overwrite").parquet(work_path)
+        return self.spark.read.schema(self.schema).parquet(work_path)
+
+    def _overwrite(self, staged: DataFrame, requested: DataFrame) -> None:
+        """Replace the touched partitions by their staged rows; empty those without any."""
+        self._insert(staged, overwrite=True)
+        # One row per touched partition left without rows: a metadata-sized list.
+        touched = requested.select(*self.partition_by).distinct()
+        self._clear([tuple(r) for r in touched.exceptAll(staged.select(*self.partition_by).distinct()).collect()])
 
-    def replace_slices(
-        self, rows: DataFrame, requested: DataFrame, work_path: str
-    ) -> DataFrame | None:
-        """Make every requested slice hold exactly its ``rows`` (possibly none); return them staged.
+    def replace_slices(self, rows: DataFrame, requested: DataFrame, work_path: str) -> None:
+        """Make every requested slice hold exactly its ``rows``, possibly none.
 
         ``requested`` lists slices by their key columns, which include the partition
-        columns and may be finer (a market within a day).  Each partition touching a
-        requested slice is rebuilt from its other slices' stored rows plus ``rows``;
-        the rebuilt partitions are staged under ``work_path`` first, since a table
-        cannot be read and overwritten by the same job.  Partitions left with no row
-        are emptied.  Other partitions are never touched.
+        columns and may be finer.  Rows are staged under ``work_path`` first, so they may
+        be derived from the table itself.  Other partitions are never touched.
         """
-        slice_cols = list(requested.columns)
-        requested = requested.distinct()
-        # One row per touched partition: a metadata-sized list (days, or days x markets).
-        touched = [tuple(r) for r in requested.select(*self.partition_by).distinct().collect()]
-        if not touched:
-            return None
-        stored = self.read()
-        if len(self.partition_by) == 1:
-            stored = stored.where(F.col(self.partition_by[0]).isin([t[0] for t in touched]))
-        else:
-            stored = stored.join(
-                requested.select(*self.partition_by).distinct(), self.partition_by, "left_semi"
-            )
-        kept = stored.join(requested, slice_cols, "left_anti")
-        merged = kept.unionByName(self._ordered(rows))
-        merged.write.mode("overwrite").parquet(work_path)
-        staged = self.spark.read.schema(self.schema).parquet(work_path)
-        self._insert(staged, overwrite=True)
-        present = {tuple(r) for r in staged.select(*self.partition_by).distinct().collect()}
-        for values in touched:
-            if values not in present:
-                self._clear(values)
-        return staged
+        self._overwrite(self._stage(rows, requested, work_path), requested)
 
 
 class TrackStore(PartitionedTable):
-    """The raw_tracks snapshot.
+    """The raw_tracks snapshot, with one partition per day and market.
 
-    Partitioned by fetch_date with files sorted by market by default; pass
-    ``partition_by=("fetch_date", "country")`` for one folder per market and day when
-    single-market rewrites of a whole day become too large.
+    A job that replaces one market's day never reads or writes another market's files,
+    so jobs of different markets can run side by side.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        name: str | None = None,
-        partition_by: Sequence[str] = ("fetch_date",),
+        self, spark: SparkSession, path: str, partition_by: Sequence[str] = ("fetch_date", "country")
     ) -> None:
-        super().__init__(spark, path, schemas.RAW_TRACKS, partition_by, name, sort_by=["country"])
+        super().__init__(spark, path, schemas.RAW_TRACKS, partition_by)
 
     def next_id(self) -> int:
         """The first unused surrogate id (ids only grow)."""
@@ -219,25 +196,25 @@ class TrackStore(PartitionedTable):
             F.localtimestamp().alias("fetched_at"),
         )
 
-    def _advance_mark(self, written: DataFrame, base: int) -> None:
-        """Record the greatest id at or above ``base`` in ``written`` as the new mark."""
-        top = written.where(F.col("id") >= base).agg(F.max("id")).first()[0]
+    def _reserve_ids(self, staged: DataFrame, base: int) -> None:
+        """Record the greatest new id before any row is written, so a stopped write repeats none."""
+        top = staged.where(F.col("id") >= base).agg(F.max("id")).first()[0]
         HighWaterMark(self.spark, self.path).record(top)
 
     def replace_batch(self, batch: DataFrame, requested: DataFrame, work_path: str) -> None:
         """Make each requested (fetch_date, country) slice hold exactly its batch rows.
 
         ``requested`` lists the slices to rebuild; those without batch rows end empty.
-        Rows of other markets on the same days keep their ids and write times.
         """
-        days = requested.select("fetch_date").distinct().collect()
+        slices = requested.select("fetch_date", "country").distinct()
+        days = slices.select("fetch_date").distinct().collect()
+        if not days:
+            return
         ChangedDays(self.spark, self.path).record([r[0] for r in days])
         base = self.next_id()
-        staged = self.replace_slices(
-            self.conform(batch, base), requested.select("fetch_date", "country"), work_path
-        )
-        if staged is not None:
-            self._advance_mark(staged, base)
+        staged = self._stage(self.conform(batch, base), slices, work_path)
+        self._reserve_ids(staged, base)
+        self._overwrite(staged, slices)
 
     def insert_if_absent(self, batch: DataFrame, work_path: str) -> None:
         """Append batch rows whose key is new; existing rows and earlier batch rows win.
@@ -258,7 +235,7 @@ class TrackStore(PartitionedTable):
         nulls = batch.where(F.col("track_id").isNull())
         additions = new_keyed.unionByName(nulls.select(*new_keyed.columns))
         base = self.next_id()
-        additions.select(*[c for c in batch.columns]).write.mode("overwrite").parquet(work_path)
-        staged = self.spark.read.schema(additions.schema).parquet(work_path)
-        self.append(self.conform(staged, base))
-        self._advance_mark(self.read(), base)
+        self.conform(additions, base).write.mode("overwrite").parquet(work_path)
+        staged = self.spark.read.schema(self.schema).parquet(work_path)
+        self._reserve_ids(staged, base)
+        self.append(staged)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hitwave import schemas
 from hitwave.functions.messages import encode_message
+from hitwave.session import run_dir
 from hitwave.sources.marks import HighWaterMark
 
 
@@ -72,7 +73,8 @@ class FileTopic:
         """Append one message per row of ``values`` (a ``value`` column), unkeyed.
 
         Offsets continue after the topic's greatest offset; each write task takes a
-        partition number, the way an unkeyed producer spreads messages.
+        partition number, the way an unkeyed producer spreads messages.  The messages are
+        staged and their offsets reserved first, so a stopped publish repeats no offset.
         """
         mark = HighWaterMark(self.spark, self.path)
         top = mark.current(self.read(), "offset")
@@ -83,9 +85,11 @@ class FileTopic:
             F.localtimestamp().alias("timestamp"),
             F.col("value"),
         )
-        out.write.mode("append").parquet(self.path)
-        written = self.read().where(F.col("offset") >= base).agg(F.max("offset")).first()[0]
-        mark.record(written)
+        work_path = run_dir(self.spark, "messages")
+        out.write.parquet(work_path)
+        staged = self.spark.read.schema(schemas.TRACK_MESSAGES).parquet(work_path)
+        mark.record(staged.agg(F.max("offset")).first()[0])
+        staged.write.mode("append").parquet(self.path)
 
 
 def publish_to_kafka(values: DataFrame, bootstrap_servers: str, topic: str) -> None:

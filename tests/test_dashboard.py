@@ -50,7 +50,7 @@ def test_matrix_of_all_markets_matches_presence(spark, data_root):
     raw = tables.read_raw_tracks(spark, d)
     as_of = jobs.report_date(spark, d)
     matrix = jobs.run_artist_market_matrix_all(spark, d)
-    presence = {(r.artist_name, r.country): r.avg_pop for r in reports.artist_market_presence(raw, as_of).collect()}
+    means = {(r.artist_name, r.country): r.avg_pop for r in reports.artist_market_means(raw, as_of).collect()}
     codes = [c for c in matrix.columns if c != "artist_name"]
     day_codes = {r[0] for r in raw.where(F.col("fetch_date") == as_of).select("country").distinct().collect()}
     assert set(codes) == day_codes and codes == sorted(codes)
@@ -59,9 +59,26 @@ def test_matrix_of_all_markets_matches_presence(spark, data_root):
         for code in codes:
             if row[code] is not None:
                 cells[(row.artist_name, code)] = row[code]
-    assert cells == presence
+    assert cells == {key: mean for key, mean in means.items() if mean is not None}
     pivot = {r.artist_name: r for r in jobs.run_artist_market_pivot(spark, d).collect()}
-    for row in matrix.collect():
+    assert len(pivot) == 10
+    for row in matrix.where(F.col("artist_name").isin(list(pivot))).collect():
         for code in ("BR", "FR", "GB", "JP", "US"):
             if code in codes:
                 assert row[code] == pivot[row.artist_name][code]
+
+
+def test_dashboard_job_reads_the_day_once_and_keeps_panel_order(spark, data_root):
+    d = str(data_root / "sf0.001")
+    page = jobs.run_dashboard_render(spark, d)
+    plan = page._jdf.queryExecution().executedPlan().toString()
+    assert 1 <= sum("FileScan" in line and "raw_tracks.parquet" in line for line in plan.splitlines()) <= 3
+    rows = {}
+    for row in page.orderBy("panel", "position").collect():
+        rows.setdefault(row.panel, []).append(json.loads(row.row_json))
+    raw, as_of = tables.read_raw_tracks(spark, d), jobs.report_date(spark, d)
+    movers = reports.momentum_global(models.artist_momentum_mart(models.staging_tracks(raw), as_of))
+    assert [r["artist_name"] for r in rows["momentum"]] == [r.artist_name for r in movers.collect()]
+    assert [r["artist_name"] for r in rows["artist_list"]] == [r[0] for r in reports.artist_list(raw).collect()]
+    feed = jobs.run_live_feed_latest(spark, d).collect()
+    assert [r["track_name"] for r in rows["live_feed"]] == [r.track_name for r in feed]

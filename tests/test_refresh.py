@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from fixtures import AS_OF, responses, snapshot
-from hitwave.plans import refresh
+from hitwave.plans import jobs, refresh
 from hitwave.plans.store import TrackStore
 from hitwave.schemas import RAW_TRACK_FIELDS
 from hitwave.sources import tables
@@ -56,14 +56,40 @@ def test_hourly_refresh_rerun_keeps_tables_and_republishes(spark, scratch):
     assert spark.table("stg_tracks").count() == store.read().where("track_id IS NOT NULL").count()
 
 
-def test_store_can_be_reattached(spark, scratch):
+def test_store_can_be_opened_again(spark, scratch):
     TrackStore(spark, f"{scratch}/raw").create(snapshot(spark))
-    again = TrackStore(spark, f"{scratch}/raw").attach()
+    again = TrackStore(spark, f"{scratch}/raw")
     requested = spark.createDataFrame([(AS_OF, "US")], "fetch_date date, country string")
     again.replace_batch(spark.createDataFrame([], again.read().drop("id", "fetched_at").withColumn("rank", F.lit(0)).schema), requested, f"{scratch}/w")
     assert again.read().count() == 9
 
 
+def test_job_replaces_exactly_one_slice_in_place(spark, scratch):
+    """A market's day follows its responses; without any it ends empty, other files stay."""
+    TrackStore(spark, f"{scratch}/raw_tracks").create(snapshot(spark))
+    _landed(spark).where("country = 'FR'").write.parquet(f"{scratch}/search_responses.parquet")
+    before = _files(f"{scratch}/raw_tracks")
+    for market, left in (("FR", ["n1"]), ("US", [])):
+        rows = jobs.run_replace_day_slice(spark, scratch, AS_OF, market, store=scratch)
+        replaced = rows.where((F.col("country") == market) & (F.col("fetch_date") == AS_OF))
+        assert [r.track_id for r in replaced.collect()] == left
+    after = _files(f"{scratch}/raw_tracks")
+    others = {k for k in before if k.startswith("fetch_date") and f"fetch_date={AS_OF}" not in k}
+    assert others and all(after.get(k) == before[k] for k in others)
+    assert spark.sql("SHOW TABLES LIKE 'hitwave_*'").count() == 0
+
+
+def test_hourly_job_works_in_place_for_a_past_date(spark, scratch):
+    TrackStore(spark, f"{scratch}/raw_tracks").create(snapshot(spark))
+    past = dt.date(2024, 1, 28)
+    responses(spark, [BODY_US], country="US", day=past).write.parquet(f"{scratch}/search_responses.parquet")
+    jobs.run_hourly_refresh(spark, scratch, as_of=past, store=scratch)
+    stored = TrackStore(spark, f"{scratch}/raw_tracks").read()
+    assert sorted(r.track_id for r in stored.where(F.col("fetch_date") == past).collect()) == ["u1", "u2"]
+    assert stored.count() == 12
+    assert FileTopic(spark, f"{scratch}/topic").read().count() == 2
+
+
 def test_refused_slices_keep_their_rows(spark, scratch):
     store = TrackStore(spark, f"{scratch}/raw").create(snapshot(spark))
     too_long = '{"tracks":{"items":[{"id":"x","name":"' + "n" * 301 + '"}]}}'

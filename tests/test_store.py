@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from fixtures import AS_OF, snapshot
@@ -55,6 +56,29 @@ def test_clearing_every_slice_of_a_day_empties_the_day(spark, scratch):
     assert store.read().count() == 5
 
 
+def test_partitions_of_whole_days_keep_other_markets(spark, scratch):
+    store = TrackStore(spark, f"{scratch}/raw", partition_by=["fetch_date"]).create(snapshot(spark))
+    store.replace_batch(_batch(spark, []), _requested(spark), f"{scratch}/w")
+    assert sorted(r.id for r in store.read().collect()) == [5, 6, 7, 8, 9, 10, 11]
+
+
+def test_a_write_stopped_before_its_data_repeats_no_id(spark, scratch, monkeypatch):
+    store = _store(spark, scratch)
+    batch = _batch(spark, [(AS_OF, "FR", 0, "t9", "New", "Zed", "Z", 1, 95)])
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(store, "_overwrite", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            store.replace_batch(batch, _requested(spark), f"{scratch}/w1")
+    stopped = {r.id for r in spark.read.parquet(f"{scratch}/w1").collect()}
+    store.replace_batch(batch, _requested(spark), f"{scratch}/w2")
+    new = store.read().where("track_id = 't9'").collect()
+    assert len(new) == 1 and new[0].id > max(stopped)
+
+
 def test_insert_if_absent_keeps_stored_rows(spark, scratch):
     store = _store(spark, scratch)
     store.insert_if_absent(_batch(spark, [(AS_OF, "FR", 0, "t1", "Alpha", "Ana", "One", 1, 55)]), f"{scratch}/i")
@@ -87,10 +111,10 @@ def test_insert_if_absent_first_batch_row_wins(spark, scratch):
     assert [(r.track_name, r.popularity) for r in added] == [("early", 70)]
 
 
-def test_market_partitioned_layout_replaces_only_its_slice(spark, scratch):
+def test_replacing_a_slice_leaves_other_markets_files_alone(spark, scratch):
     import os
 
-    store = TrackStore(spark, f"{scratch}/raw", partition_by=("fetch_date", "country")).create(snapshot(spark))
+    store = _store(spark, scratch)
     us_folder = f"{scratch}/raw/fetch_date={AS_OF}/country=US"
     us_before = sorted(os.listdir(us_folder))
     batch = _batch(spark, [(AS_OF, "FR", 0, "t9", "New", "Zed", "Z", 1, 95)])
