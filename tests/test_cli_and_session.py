@@ -34,4 +34,6 @@ def test_run_folders_are_new_and_under_the_shared_folder(spark):
     first, second = run_dir(spark, "job"), run_dir(spark, "job")
     assert first != second
     assert first.startswith(base) and second.startswith(base)
-    assert os.path.isdir(first)
+    assert not os.path.exists(first)  # Spark makes the folder where the cluster's storage is
+    spark.range(3).write.parquet(first)
+    assert spark.read.parquet(first).count() == 3
