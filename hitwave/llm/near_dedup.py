@@ -3,9 +3,12 @@
 A text is its set of word shingles.  Equal sets are one node.  Each node's 64 MinHash
 values are read in 16 different orders, one for each tree of the forest; nodes whose
 orders begin alike are neighbours in that tree.  A region, the nodes that share a prefix
-of four values, is compared as a whole; where a region is dense, the prefix gets longer
-until the region is small enough for one task.  Inside a region all pairs are confirmed on
+of four values, is compared as a whole if one task can do so.  All pairs are confirmed on
 their full shingle sets, and confirmed links are joined to components.
+
+A dense region is first compared in random parts, which links most of a large group of
+copies.  Then all its nodes that are still in different components are compared wherever
+they can be similar: two such sets have one of their rarest shingles in common.
 """
 
 from __future__ import annotations
@@ -27,8 +30,10 @@ SIMILARITY_PERCENT = 80
 HASHES = 64
 TREES = 16
 PREFIX = 4
-#: Nodes that one task compares; a denser region gets a longer prefix.
+#: Nodes that one task compares with each other; a denser region is many tasks.
 REGION_NODES = 1000
+#: Bits of a shingle by which its frequency is looked up.
+FREQUENCY_BITS = 20
 
 _FACTORS = np.random.default_rng(11).integers(1 << 62, (1 << 63) - 1, HASHES, dtype=np.uint64) | np.uint64(1)
 _HASH_BITS = np.uint64((1 << 44) - 1)
@@ -81,36 +86,80 @@ def _sketch(size: int):
     return sketch
 
 
-def forest_regions(nodes: DataFrame, work: WorkFolder) -> DataFrame:
-    """Regions of the forest with two nodes at least: (`region`, `node`).
+def forest_regions(nodes: DataFrame, work: WorkFolder) -> tuple[DataFrame, DataFrame]:
+    """Regions of the forest with two nodes at least, and the nodes of dense regions.
 
-    Of regions with the same nodes, as most pairs of copies have in many trees, one stays.
+    The regions (`region`, `node`) have the dense ones in random parts, from half of the
+    trees.  Of regions with the same nodes, as most pairs of copies have in many trees, one
+    stays.
     """
     twice = F.concat("signature", "signature")  # each tree reads the values from another one on
     placed = nodes.select("node", twice.alias("values"), F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
-    found, length = [], PREFIX
-    while True:
-        begin = F.col("tree") * (2 * HASHES // TREES) + 1
-        region = F.xxhash64("tree", F.substring("values", begin, F.lit(2 * length)))
-        rows = placed.withColumn("region", region)
-        sizes = work.saved(rows.groupBy("region").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("who"), F.min("node").alias("first")).filter("n > 1"))
-        small = sizes.filter(F.col("n") <= REGION_NODES).groupBy("n", "who").agg(F.min("region").alias("region"))
-        found.append(work.saved(rows.select("region", "node").join(small.select("region"), "region")))
-        dense = sizes.filter(F.col("n") > REGION_NODES)
-        if dense.isEmpty():
-            break
-        crowd = rows.join(dense, "region")
-        if length >= HASHES:  # equal signatures: split by chance, with one node in every part
-            part = F.pmod(F.xxhash64("node", F.lit(3)), F.ceil(F.col("n") / REGION_NODES))
-            split = crowd.select(F.xxhash64("region", part).alias("region"), "node", "first")
-            found.append(work.saved(split.select("region", "node").unionByName(split.select("region", F.col("first").alias("node"))).distinct()))
-            break
-        placed = work.saved(crowd.select("node", "values", "tree"))
-        length += 2
-    every = found[0]
-    for more in found[1:]:
-        every = every.unionByName(more)
-    return every
+    begin = F.col("tree") * (2 * HASHES // TREES) + 1
+    rows = placed.select("node", "tree", F.xxhash64("tree", F.substring("values", begin, F.lit(2 * PREFIX))).alias("region"))
+    sizes = work.saved(rows.groupBy("region").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("who")).filter("n > 1"))
+    small = sizes.filter(F.col("n") <= REGION_NODES).groupBy("n", "who").agg(F.min("region").alias("region"))
+    whole = rows.select("region", "node").join(small.select("region"), "region")
+    crowd = work.saved(rows.join(small_side(sizes.filter(F.col("n") > REGION_NODES).select("region", "n")), "region"))
+    part = F.pmod(F.xxhash64("node", "region"), F.ceil(F.col("n") / REGION_NODES))
+    parts = crowd.filter(F.col("tree") % 2 == 0).select(F.xxhash64("region", part).alias("region"), "node")
+    return work.saved(whole.unionByName(parts)), work.saved(crowd.select("node").distinct())
+
+
+def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each set: (`node`, `root`, `shingle`).
+
+    They are so many that two sets of the wanted similarity have one of them in common.
+    That holds for any order of the shingles, so frequencies may be rough.
+    """
+    shift = np.uint32(32 - FREQUENCY_BITS)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << FREQUENCY_BITS, np.int64)
+        for batch in batches:
+            values = np.frombuffer(b"".join(batch.column("shingles").to_pylist()), np.uint32)
+            total += np.bincount(values >> shift, minlength=len(total))
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["slot", "n"])
+
+    counted = sets.select("shingles").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.zeros(1 << FREQUENCY_BITS, np.int64)
+    frequency[counted["slot"].to_numpy()] = counted["n"].to_numpy()
+    shared = sets.sparkSession.sparkContext.broadcast(frequency)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rarest = [np.zeros(0, np.uint32)]
+            for value in batch.column("shingles").to_pylist():
+                own = np.frombuffer(value, np.uint32)
+                rarest.append(own[np.lexsort((own, shared.value[own >> shift]))][: len(own) + 1 + -percent * len(own) // 100])
+            times = [len(own) for own in rarest[1:]]
+            columns = [pa.array(np.repeat(batch.column(c).to_numpy(), times)) for c in ("node", "root")]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(np.concatenate(rarest).astype(np.int64))], ["node", "root", "shingle"])
+
+    return sets.select("node", "root", "shingles").mapInArrow(pick, "node long, root long, shingle long")
+
+
+def regions_between(rare: DataFrame, work: WorkFolder) -> DataFrame:
+    """Regions in which nodes with a rare shingle in common meet those of other components.
+
+    Where more nodes than one task compares have a shingle, they are dealt into parts, and
+    those outside the largest component are also sent to every part.
+    """
+    of_root = rare.groupBy("shingle", "root").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("who"))
+    largest = F.max(F.struct("n", "root"))
+    mixed = of_root.groupBy("shingle").agg(F.sum("n").alias("n"), F.bit_xor("who").alias("who"), largest.alias("largest"), F.count("*").alias("roots")).filter("roots > 1")
+    once = mixed.groupBy("n", "who").agg(F.min(F.struct("shingle", "largest")).alias("key"))
+    keys = work.saved(once.select(
+        "key.shingle", F.col("key.largest.root").alias("home"),
+        F.ceil(F.col("n") / REGION_NODES).alias("parts"),
+        F.ceil((F.col("n") - F.col("key.largest.n")) / REGION_NODES).alias("guests"),
+    ))
+    rows = rare.join(small_side(keys), "shingle")
+    part, guest = F.pmod(F.xxhash64("node", F.lit(1)), "parts"), F.pmod(F.xxhash64("node", F.lit(2)), "guests")
+    own = rows.select("node", "shingle", part.alias("part"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("guests") - 1)).alias("guest"))
+    sent = rows.filter("parts > 1 AND root <> home").select("node", "shingle", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), guest.alias("guest"))
+    return own.unionByName(sent).select(F.xxhash64("shingle", "part", "guest").alias("region"), "node")
 
 
 def similar_pairs(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
@@ -176,22 +225,33 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     kind = picked.schema["doc_id"].dataType.simpleString()
     sketched = work.saved(picked.mapInArrow(_sketch(shingle_words), f"doc_id {kind}, n_shingles long, node long, signature binary"))
     nodes = work.saved(sketched.filter("node IS NOT NULL").groupBy("node", "signature").agg(F.min("doc_id").alias("doc_id")))
-    regions = work.saved(forest_regions(nodes, work))
-
-    compared = nodes.join(regions.select("node").distinct(), "node", "left_semi").select(F.xxhash64("doc_id").alias("key"))
-    wanted = docs.sparkSession.sparkContext.broadcast(key_bitmap(compared, "key"))
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column("text").filter(pa.array(holds(wanted.value, batch.column("key").to_numpy().view(np.uint64))))
-            for block in text_blocks(texts):
-                shingles, bounds = shingle_sets(block, shingle_words)
-                sets = [np.unique(shingles[a:b].astype(np.uint32)).tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([pa.array(set_identities(shingles, bounds).view(np.int64)), pa.array(sets, pa.binary())], ["node", "shingles"])
-
-    sets = picked.select(F.xxhash64("doc_id").alias("key"), "text").mapInArrow(gather, "node long, shingles binary")
-    links = regions.join(sets, "node").groupBy("region").applyInArrow(_confirm(percent), "a long, b long")
-    roots = connected_components(links, work)
+    regions, crowded = forest_regions(nodes, work)
+
+    def shingles_of(compared: DataFrame) -> DataFrame:
+        """Full sets of the given nodes, and of some others: (`node`, `shingles`)."""
+        keys = nodes.join(compared, "node", "left_semi").select(F.xxhash64("doc_id").alias("key"))
+        wanted = docs.sparkSession.sparkContext.broadcast(key_bitmap(keys, "key"))
+
+        def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                texts = batch.column("text").filter(pa.array(holds(wanted.value, batch.column("key").to_numpy().view(np.uint64))))
+                for block in text_blocks(texts):
+                    shingles, bounds = shingle_sets(block, shingle_words)
+                    sets = [np.unique(shingles[a:b].astype(np.uint32)).tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+                    yield pa.RecordBatch.from_arrays([pa.array(set_identities(shingles, bounds).view(np.int64)), pa.array(sets, pa.binary())], ["node", "shingles"])
+
+        return picked.select(F.xxhash64("doc_id").alias("key"), "text").mapInArrow(gather, "node long, shingles binary")
+
+    def confirmed(regions: DataFrame, sets: DataFrame) -> DataFrame:
+        return regions.join(sets, "node").groupBy("region").applyInArrow(_confirm(percent), "a long, b long")
+
+    roots = connected_components(confirmed(regions, shingles_of(regions.select("node").distinct())), work)
+    if not crowded.isEmpty():
+        sets = shingles_of(crowded).join(crowded, "node", "left_semi").dropDuplicates(["node"])
+        sets = work.saved(sets.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "shingles"))
+        between = regions_between(work.saved(rare_shingles(sets, percent)), work)
+        more = confirmed(between, sets.select("node", "shingles"))
+        roots = connected_components(roots.toDF("a", "b").unionByName(more), work)
     placed = work.saved(sketched.select("doc_id", "n_shingles", "node").join(roots, "node", "left").select("doc_id", "n_shingles", F.coalesce("root", "node").alias("root")))
     groups = placed.filter("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("n")).filter("n > 1")
     # Written first, so that Spark can split the rows of one very large group in the join.

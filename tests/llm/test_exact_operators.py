@@ -60,6 +60,28 @@ def test_near_duplicates_in_dense_regions(docs, texts, monkeypatch):
     assert sum(found[i][0] == expected[i][1] for i in texts) >= 0.95 * len(texts)
 
 
+def test_all_links_of_a_large_group_of_edited_copies_are_found(spark, monkeypatch):
+    """Copies with two edits are similar only to the few that share an edited place."""
+    monkeypatch.setattr(near_dedup, "REGION_NODES", 20)
+    rng = random.Random(3)
+    rows = {}
+    for i in range(600):
+        own = [f"w{k}" for k in range(100)]
+        for place in rng.sample(range(100), rng.choice([1, 2, 2, 3])):
+            own[place] = f"edit{i}x{place}"
+        rows[i] = " ".join(own)
+    sets = [{hash(tuple(w[k : k + 5])) for k in range(96)} for w in (t.split() for t in rows.values())]
+    root = list(range(len(sets)))
+    for a, one in enumerate(sets):
+        for b in range(a):
+            common = len(one & sets[b])
+            if root[a] != root[b] and 100 * common >= 80 * (192 - common):
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    found = results(near_dedup.near_duplicates(spark.createDataFrame([*rows.items()], "doc_id long, text string")), "component_id")
+    assert [found[i][0] for i in rows] == root
+
+
 def test_repeated_passages(docs, texts):
     found = substring_dedup.remove_repeated_passages(docs)
     assert results(found, "n_words", "n_removed", "kept_sha256") == without_repeats(texts, 13)
