@@ -7,6 +7,7 @@ remains is a landing problem of at most two documents per source.
 
 The flight runs on blocks of a few thousand documents of one source, so a hot source is
 many blocks; what the blocks leave open (two documents each) meets in larger blocks.
+Enough decided documents of each source come along to make up for the last rounding.
 """
 
 from __future__ import annotations
@@ -53,7 +54,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rep
     """
     listed = Window.orderBy(F.col("source").isNull(), "source")
     weight = F.element_at(F.array(*map(F.lit, weights)), (F.row_number().over(listed) - 1) % len(weights) + 1)
-    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents")).withColumn("weight", weight)
+    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"), F.max("size").alias("largest")).withColumn("weight", weight)
     limit = F.col("source_size") * F.lit(max_repeats)
     everything = Window.partitionBy()
     before = Window.orderBy(limit / F.col("weight"), F.col("source").isNull(), "source").rowsBetween(Window.unboundedPreceding, -1)
@@ -63,7 +64,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rep
     spent = F.sum(F.when(F.col("full"), limit).otherwise(0)).over(everything)
     sharing = F.sum(F.when(F.col("full"), 0).otherwise(F.col("weight"))).over(everything)
     share = F.col("weight") * (F.sum("source_size").over(everything) - spent) / sharing
-    return full.select("source", "source_size", "documents", F.when(F.col("full"), limit.cast("double")).otherwise(share).alias("target"))
+    return full.select("source", "source_size", "documents", "largest", F.when(F.col("full"), limit.cast("double")).otherwise(share).alias("target"))
 
 
 def fly(size: np.ndarray, chance: np.ndarray, seed: int) -> np.ndarray:
@@ -140,11 +141,15 @@ def balanced_mix(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     work = WorkFolder(sizes.sparkSession, "mixing")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     blocks = F.ceil(F.col("documents") / BLOCK_ROWS)
+    # One of the two ways to round a document can be made up for by half of the others' words.
+    # Two documents are rounded, so that others with four times the words of the largest do.
+    enough = F.greatest(F.lit(float(BLOCK_ROWS)), 4 * F.col("largest") * F.col("documents") / F.greatest("source_size", F.lit(1)))
     start = sizes.join(targets, sizes["source"].eqNullSafe(targets["source"])).drop(targets["source"]).select(
         "doc_id", "source", "size", "source_size", "target",
         F.floor(rate).cast("int").alias("whole"),
         (rate - F.floor(rate)).alias("chance"),
         F.pmod(F.xxhash64("doc_id", "size"), blocks).cast("long").alias("block"),
+        (F.pmod(F.xxhash64("size", "doc_id"), F.lit(1 << 30)) < enough / F.col("documents") * (1 << 30)).alias("carried"),
     )
     most = (targets.agg(F.max("documents")).first()[0] or 0) // BLOCK_ROWS + 1
     decided, rows = [], start
@@ -154,8 +159,8 @@ def balanced_mix(sizes: DataFrame, targets: DataFrame) -> DataFrame:
         if last:
             decided.append(rows)
             break
-        decided.append(rows.filter("chance IN (0, 1)"))
-        rows = rows.filter("chance NOT IN (0, 1)").withColumn("block", F.floor(F.col("block") / FAN_IN).cast("long"))
+        decided.append(rows.filter("chance IN (0, 1) AND NOT carried"))
+        rows = rows.filter("chance NOT IN (0, 1) OR carried").withColumn("block", F.floor(F.col("block") / FAN_IN).cast("long"))
         most = -(-most // FAN_IN)
     every = decided[0]
     for more in decided[1:]:

@@ -51,6 +51,17 @@ def test_mix_meets_targets_and_repeats_itself(spark, data_root):
     assert off < 0.01
 
 
+def test_one_very_long_document_does_not_move_a_source_off_its_target(spark):
+    rows = [(i, "small", 300 + i % 101) for i in range(1000)] + [(i, "large", 300 + i % 101) for i in range(1000, 10_000)]
+    rows += [(10_000, "small", 100_000), (10_001, "large", 100_000)]
+    sizes = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    targets = mixing.source_targets(sizes).withColumn("target", F.col("source_size") * 0.5)
+    taken = mixing.balanced_mix(sizes, targets).groupBy("source").agg((F.sum(F.col("size") * F.col("copies")) - F.first("target")).alias("off"), F.count("*").alias("n"))
+    # A total is closest when it misses by half of the shortest document at most.
+    found = {r["source"]: (abs(r["off"]) <= 150, r["n"]) for r in taken.collect()}
+    assert found == {"small": (True, 1001), "large": (True, 9001)}
+
+
 def test_pipeline_stages_only_drop_rows(spark, data_root):
     folder = str(data_root / "odd")
     docs = read_table(spark, folder, "documents")
