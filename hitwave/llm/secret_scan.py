@@ -1,10 +1,10 @@
-"""Secrets in texts, told from widely copied examples by who owns them.
+"""Secrets in texts, told from widely copied examples by where else they occur.
 
 Strict patterns (assignments to secret-like names, access keys, long hexadecimal strings)
 are always reported.  Any other long token that mixes letters and digits is a candidate.
 All candidates' hashes are counted over the whole corpus: one that occurs with a single
-owner looks like a live credential and is added, one that several owners have is a copied
-example.  Everything runs as built-in Spark expressions.
+owner and in few repositories looks like a live credential and is added, one that several
+owners or many repositories have is a copied example.  Everything runs as built-in Spark expressions.
 """
 
 from __future__ import annotations
@@ -22,8 +22,9 @@ STRICT = {
 }
 #: A token that mixes letters and digits, and how short it may be.
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,40}[0-9])(?=[0-9+/_-]{0,40}[A-Za-z])[A-Za-z0-9+/_-]{20,}+"
-#: Owners that a live credential has at most.
+#: Owners and repositories that a live credential has at most.
 LIVE_OWNERS = 1
+LIVE_REPOSITORIES = 10
 
 
 def _pieces(text: Column, pattern: str, group: int) -> Column:
@@ -65,7 +66,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     spans = work.saved(matches.select("row", "owner", "repository", "kind", (end - F.col("match.length")).alias("start"), end.alias("end"), F.xxhash64("match.secret").alias("secret"), (F.length("match.secret") >= least).alias("long_enough")).filter("long_enough"))
 
     owners = spans.groupBy("secret").agg(F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories"))
-    judged = spans.join(owners, "secret").filter((F.col("kind") < len(STRICT)) | (F.col("owners") <= LIVE_OWNERS))
+    live = (F.col("owners") <= LIVE_OWNERS) & (F.col("repositories") <= LIVE_REPOSITORIES)
+    judged = spans.join(owners, "secret").filter((F.col("kind") < len(STRICT)) | live)
     found = judged.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end"))).alias("found"))
     strict = F.filter("found", lambda s: s["kind"] < len(STRICT))
     apart = F.filter("found", lambda s: (s["kind"] < len(STRICT)) | ~F.exists(F.col("strict"), lambda o: (s["start"] < o["end"]) & (o["start"] < s["end"])))

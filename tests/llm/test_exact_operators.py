@@ -112,6 +112,14 @@ def test_secrets_of_one_owner_are_live_and_shared_ones_are_examples(spark):
     assert results(found, "spans") == {1: ("live:2:26",), 2: ("",), 3: ("",), 4: ("assign:20:40",), 5: ("",), 6: ("access:0:20,hex:21:45",)}
 
 
+def test_a_token_in_many_documents_of_one_owner_is_an_example(spark):
+    """All credentials are made up for the test."""
+    copied, own = "Aa1Bb2Cc3Dd4Ee5Ff6Gg7Hh8", "Zx9Lk2Qw8Er7Ty6Ui5Op4As3"
+    rows = [(i, copied, "a") for i in range(40)] + [(40, own, "a"), (41, own, "a")]
+    found = secret_scan.find_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert results(found, "spans") == {i: ("live:0:24" if i >= 40 else "",) for i in range(42)}
+
+
 def test_empty_tables(docs):
     none = docs.filter(F.lit(False))
     for operator in (exact_dedup.exact_duplicates, near_dedup.near_duplicates, substring_dedup.remove_repeated_passages, find_personal_data, secret_scan.find_secrets):
