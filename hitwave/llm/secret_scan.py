@@ -20,8 +20,8 @@ STRICT = {
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"(?<![0-9a-f])[0-9a-f]{24,}+", 0, 24),
 }
-#: A token that mixes letters and digits, and how short it may be.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,40}[0-9])(?=[0-9+/_-]{0,40}[A-Za-z])[A-Za-z0-9+/_-]{20,}+"
+#: A whole token that may be a secret if it has both letters and digits.
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
 #: Owners and repositories that a live credential has at most.
 LIVE_OWNERS = 1
 LIVE_REPOSITORIES = 10
@@ -63,7 +63,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     so_far = Window.partitionBy("row", "kind").orderBy("at")
     end = F.sum(F.col("match.gap") + F.col("match.length")).over(so_far)
     least = F.element_at(F.array(*(F.lit(n) for _, _, n in STRICT.values()), F.lit(20)), F.col("kind") + 1)
-    spans = work.saved(matches.select("row", "owner", "repository", "kind", (end - F.col("match.length")).alias("start"), end.alias("end"), F.xxhash64("match.secret").alias("secret"), (F.length("match.secret") >= least).alias("long_enough")).filter("long_enough"))
+    mixed = F.col("match.secret").rlike("[0-9]") & F.col("match.secret").rlike("[A-Za-z]")
+    spans = work.saved(matches.select("row", "owner", "repository", "kind", (end - F.col("match.length")).alias("start"), end.alias("end"), F.xxhash64("match.secret").alias("secret"), ((F.length("match.secret") >= least) & ((F.col("kind") < len(STRICT)) | mixed)).alias("fits")).filter("fits"))
 
     owners = spans.groupBy("secret").agg(F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories"))
     live = (F.col("owners") <= LIVE_OWNERS) & (F.col("repositories") <= LIVE_REPOSITORIES)

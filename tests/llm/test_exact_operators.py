@@ -120,6 +120,13 @@ def test_a_token_in_many_documents_of_one_owner_is_an_example(spark):
     assert results(found, "spans") == {i: ("live:0:24" if i >= 40 else "",) for i in range(42)}
 
 
+def test_a_token_may_have_its_first_digit_or_letter_late(spark):
+    """All credentials are made up for the test."""
+    rows = [(1, "k" * 60 + "7"), (2, "7/" * 30 + "k"), (3, "k" * 61), (4, "7/" * 31)]
+    found = secret_scan.find_secrets(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert results(found, "spans") == {1: ("live:0:61",), 2: ("live:0:61",), 3: ("",), 4: ("",)}
+
+
 def test_empty_tables(docs):
     none = docs.filter(F.lit(False))
     for operator in (exact_dedup.exact_duplicates, near_dedup.near_duplicates, substring_dedup.remove_repeated_passages, find_personal_data, secret_scan.find_secrets):
