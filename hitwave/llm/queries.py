@@ -18,6 +18,7 @@ from hitwave.llm import (
     personal_data,
     quality,
     secret_scan,
+    simhash,
     substring_dedup,
     toxicity,
 )
@@ -85,3 +86,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark passages in each document, and whether they contaminate it."""
     return decontamination.benchmark_overlap(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by fingerprints that differ in three bits at most."""
+    return simhash.simhash_groups(read_table(spark, tables_dir, "documents"))
