@@ -78,6 +78,8 @@ def largest_eigenpairs(multiply: Product, size: int, wanted: int) -> tuple[np.nd
     stops their progress, or when the basis spans the whole space.
     """
     wanted = min(wanted, size)
+    if not wanted:
+        return np.zeros(0), np.zeros((size, 0))
     limit = min(size, max(6 * (wanted + GUARDS), 48))
     basis = orthonormal(np.random.default_rng(5).normal(size=(size, min(size, wanted + GUARDS))), np.zeros((size, 0)))
     image = multiply(basis)

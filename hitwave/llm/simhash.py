@@ -94,13 +94,14 @@ class GrayIndex:
     """Fingerprints of some regions in Gray order and, above them, levels of nodes.
 
     Each level has rows of FAN_OUT siblings, the last ones of a region padded: the bits set
-    in all members of a node, those not shared by all, and whether the node is real.
+    in all members of a node, those not shared by all, whether the node is real, and its row
+    in the level below.
     """
 
     def __init__(self, values: np.ndarray, region: np.ndarray):
         order = np.lexsort((gray_rank(values), region))
         every, some, region = values[order], values[order], region[order]
-        self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        self.levels: list[tuple[np.ndarray, ...]] = []
         while not self.levels or (region[1:] == region[:-1]).any():
             first = np.flatnonzero(np.append(True, region[1:] != region[:-1]))
             counts = np.diff(np.append(first, len(region)))
@@ -113,7 +114,9 @@ class GrayIndex:
             if not self.levels:
                 self.values, self.region = np.zeros(total, np.uint64), np.zeros(total, np.int64)
                 self.values[slots], self.region[slots] = every, region
-            self.levels.append(tuple(x.reshape(-1, FAN_OUT) for x in (all_set, all_set ^ any_set, real)))
+            below = np.zeros(total, np.int64)
+            below[slots] = np.arange(len(region))
+            self.levels.append((*(x.reshape(-1, FAN_OUT) for x in (all_set, all_set ^ any_set, real)), below))
             every = np.bitwise_and.reduce(all_set.reshape(-1, FAN_OUT), axis=1)
             some = np.bitwise_or.reduce(any_set.reshape(-1, FAN_OUT), axis=1)
             region = np.repeat(region[first], rows)
@@ -125,7 +128,7 @@ class GrayIndex:
 
     def _open(self, level: int, a: np.ndarray, b: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Compare the members of node a with those of node b, for all given pairs."""
-        every, unshared, real = self.levels[level]
+        every, unshared, real, below = self.levels[level]
         for at in range(0, len(a), OPEN_PAIRS):
             own, other = a[at : at + OPEN_PAIRS], b[at : at + OPEN_PAIRS]
             differ = every[own][:, :, None] ^ every[other][:, None, :]
@@ -135,7 +138,7 @@ class GrayIndex:
             left, right = own[pair] * FAN_OUT + i, other[pair] * FAN_OUT + j
             kept = (left < right + (level > 0)) & real.ravel()[left] & real.ravel()[right]
             if level:
-                yield from self._open(level - 1, left[kept], right[kept])
+                yield from self._open(level - 1, below[left[kept]], below[right[kept]])
             else:
                 yield left[kept], right[kept]
 
