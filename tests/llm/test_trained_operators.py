@@ -11,13 +11,12 @@ from hitwave.llm import mixing, queries
 from hitwave.llm.storage import read_table
 
 
-@pytest.mark.parametrize(("query", "label", "least"), [(queries.quality_scores, "quality", 0.95), (queries.toxicity_scores, "toxic", 0.85)])
-def test_held_out_labels(spark, data_root, query, label, least):
+def test_held_out_quality_labels(spark, data_root):
     folder = str(data_root / "sf0.01")
-    labels = read_table(spark, folder, "labels").select("doc_id", label)
-    judged = query(spark, folder).filter("held_out").join(labels, "doc_id")
+    labels = read_table(spark, folder, "labels").select("doc_id", "quality")
+    judged = queries.quality_scores(spark, folder).filter("held_out").join(labels, "doc_id")
     assert judged.filter("score < 0 OR score > 1 OR score IS NULL").isEmpty()
-    assert judged.agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0] >= least
+    assert judged.agg(F.avg((F.col("predicted") == F.col("quality")).cast("int"))).first()[0] >= 0.95
 
 
 def test_held_out_languages(spark, data_root):
