@@ -32,16 +32,19 @@ def encode_message(
     return F.to_json(payload, {"ignoreNullFields": "false"})
 
 
+#: Spark's JSON parser is milder than the standard unless told otherwise.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def is_json(text: Column) -> Column:
-    """Whether a text is exactly one JSON value.
+    """Whether a text is exactly one JSON value; an object may repeat a key.
 
-    Spark's parser accepts text behind a value and single quotes.  It does not inside
-    brackets; a stray closing bracket would end either an array or an object early, but
-    not both.
+    Spark's parser accepts text behind a value.  It does not inside brackets; a stray
+    closing bracket would end either an array or an object early, but not both.
     """
-    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
-    return in_array.isNotNull() & in_object.isNotNull()
+    in_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT)
+    in_object = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), "map<string,string>", STRICT)
+    return F.coalesce((F.size(in_array) == 1) & (F.size(in_object) == 1), F.lit(False))
 
 
 def parse_message(value: Column) -> Column:

@@ -22,6 +22,8 @@ STATUS = [
     (GOOD, "ok"),
     (f"  {GOOD}\n", "ok"),
     ('{"tracks":{"items":[]}}', "ok"),
+    ('{"tracks":{"items":[]},"x":1,"x":2}', "ok"),
+    ('{"tracks":{"items":[]},"x":{"y":[1,{"y":2,"y":3}]}}', "ok"),
     ("", "invalid_json"),
     (None, "invalid_json"),
     (GOOD + " trailing", "invalid_json"),
@@ -30,6 +32,11 @@ STATUS = [
     (GOOD + "}", "invalid_json"),
     (GOOD.replace('"', "'"), "invalid_json"),
     ('{"tracks":NaN}', "invalid_json"),
+    ('{"tracks":{"items":[]}},{}', "invalid_json"),
+    ('{"tracks":{"items":[]}},"more":{}', "invalid_json"),
+    ('{"tracks":{"items":[]},"x":+1}', "invalid_json"),
+    ('{"tracks":{"items":[]},}', "invalid_json"),
+    ('{"tracks":{"items":[]}', "invalid_json"),
     (GOOD[:-1] + ',"error":null}', "api_error"),
     ('{"error":{"status":429}}', "api_error"),
     ('{"tracks":{"items":{"id":"t1"}}}', "no_items"),
@@ -64,7 +71,7 @@ def test_items_are_read_one_by_one(spark):
 
 @pytest.mark.parametrize(
     ("change", "valid"),
-    [(lambda m: m, True), (lambda m: m + " x", False), (lambda m: m.replace('"', "'"), False), (lambda m: f"[{m}]", False), (lambda m: m + "}", False), (lambda m: m.replace("77", '"77"'), False), (lambda m: m.replace("77", "null"), True)],
+    [(lambda m: m, True), (lambda m: m + " x", False), (lambda m: m.replace('"', "'"), False), (lambda m: f"[{m}]", False), (lambda m: m + "}", False), (lambda m: m.replace("77", '"77"'), False), (lambda m: m.replace("77", "null"), True), (lambda m: m.replace("77", '1,"popularity":77,"extra":1,"extra":2'), True)],
 )
 def test_messages_must_be_one_object(spark, change, valid):
     message = '{"track_id":"t","track_name":"N","artist_name":"A","country":"US","popularity":77}'
