@@ -191,7 +191,7 @@ def search_flatten(responses: DataFrame) -> DataFrame:
 # -------------------------------------------------------------- dedup and ranking
 
 
-def dedup_rank(
+def ranked_hits(
     responses: DataFrame, per_query: int = PER_QUERY, per_market: int = PER_MARKET
 ) -> DataFrame:
     """First sighting of each track per (country, fetch_date) in the latest run, ranked.
@@ -217,14 +217,15 @@ def dedup_rank(
     kept = first.select("fetch_date", "country", "track_id", "_first.*")
     order = [F.col("query_idx").asc(), F.col("item_pos").asc(), F.col("response_id").asc()]
     ranked = top_n_per_group(kept, ["fetch_date", "country"], order, per_market, rank_col="_rank1")
-    return ranked.select(
-        "country",
-        "fetch_date",
-        (F.col("_rank1") - 1).cast("int").alias("rank"),
-        "query_idx",
-        "item_pos",
-        *HIT_FIELDS,
-    )
+    return ranked.withColumn("rank", (F.col("_rank1") - 1).cast("int")).drop("_rank1")
+
+
+def dedup_rank(
+    responses: DataFrame, per_query: int = PER_QUERY, per_market: int = PER_MARKET
+) -> DataFrame:
+    """The ranked hits without the response that each one came from."""
+    ranked = ranked_hits(responses, per_query, per_market)
+    return ranked.select("country", "fetch_date", "rank", "query_idx", "item_pos", *HIT_FIELDS)
 
 
 def score(ranked: DataFrame, seed: int = 0, use_jitter: bool = True) -> DataFrame:

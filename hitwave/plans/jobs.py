@@ -24,12 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitwave.config import DEFAULT_MARKET
-from hitwave.plans import dashboard, ingest, models, quality, refresh, reports
+from hitwave.plans import audits, comparisons, dashboard, ingest, models, quality, refresh, reports
 from hitwave.plans.store import TrackStore
 from hitwave.schemas import RAW_TRACK_FIELDS
 from hitwave.session import run_dir
 from hitwave.sources import tables
 from hitwave.streaming import feed as live
+from hitwave.streaming.chart import CurrentChart
 from hitwave.streaming.responses import ResponseIngest
 from hitwave.streaming.topic import FileTopic, message_values
 
@@ -518,3 +519,70 @@ def run_dashboard_render(
         run_dir(spark, "dashboard"),
     )
     return dashboard.render_long(frames)
+
+
+# ------------------------------------------------------------- comparisons, audits
+
+
+def _staging(spark, tables_dir):
+    return models.staging_tracks(_raw(spark, tables_dir))
+
+
+def run_current_chart_stream(spark, tables_dir, store: str | None = None):
+    """Every market's current chart after streaming the topic; with a store, resumed from its last state."""
+    work = store or run_dir(spark, "current-chart")
+    chart = CurrentChart(spark, f"{work}/current_chart", f"{work}/current_chart_checkpoint")
+    chart.start(tables.stream_track_messages(spark, tables_dir), available_now=True).awaitTermination()
+    return chart.read()
+
+
+def run_market_chart_overlap(spark, tables_dir):
+    """For every day and pair of markets, how much of their charts they share."""
+    return comparisons.market_chart_overlap(_staging(spark, tables_dir))
+
+
+def run_market_first_movers(spark, tables_dir):
+    """For every pair of markets, which one charts their common tracks first."""
+    return comparisons.market_first_movers(_staging(spark, tables_dir))
+
+
+def run_weekly_charts(spark, tables_dir):
+    """The weekly top ten of every market, with each track's rank of the week before."""
+    return comparisons.weekly_charts(_staging(spark, tables_dir))
+
+
+def run_artist_market_debuts(spark, tables_dir):
+    """First chart day and score of every artist in every market."""
+    return comparisons.artist_market_debuts(models.artist_stats_mart(_staging(spark, tables_dir)))
+
+
+def run_unify_artist_names(spark, tables_dir):
+    """One name for all spellings of an artist that differ in case, Unicode form or outer space."""
+    return comparisons.unify_artist_names(_raw(spark, tables_dir))
+
+
+def run_build_track_catalog(spark, tables_dir):
+    """The catalog of all tracks with their newest known attributes, written as a table and read back."""
+    path = f"{run_dir(spark, 'catalog')}/track_catalog"
+    comparisons.track_catalog(_raw(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def run_artist_collaborations(spark, tables_dir):
+    """Artists who appear together on tracks of landed responses."""
+    return audits.artist_collaborations(tables.read_search_responses(spark, tables_dir))
+
+
+def run_search_query_yield(spark, tables_dir):
+    """How much each search text adds to the charts of each market."""
+    return audits.search_query_yield(tables.read_search_responses(spark, tables_dir))
+
+
+def run_feed_delivery_audit(spark, tables_dir):
+    """Whether and how often every snapshot row reached the topic, per day and market."""
+    return audits.feed_delivery_audit(_raw(spark, tables_dir), tables.read_track_messages(spark, tables_dir))
+
+
+def run_snapshot_repair_plan(spark, tables_dir):
+    """Every market and day whose stored chart is missing or differs from its landed responses."""
+    return audits.snapshot_repair_plan(_raw(spark, tables_dir), tables.read_search_responses(spark, tables_dir))
