@@ -6,9 +6,11 @@ orders begin alike are neighbours in that tree.  A region, the nodes that share
 of four values, is compared as a whole if one task can do so.  All pairs are confirmed on
 their full shingle sets, and confirmed links are joined to components.
 
-A dense region is first compared in random parts, which links most of a large group of
-copies.  Then all its nodes that are still in different components are compared wherever
-they can be similar: two such sets have one of their rarest shingles in common.
+A denser region goes deeper: its nodes are sorted by their whole order and cut into runs,
+so that each node meets those with which it shares the longest prefixes.  That links most
+of a large group of copies.  Then all its nodes that are still in different components are
+compared wherever they can be similar: two such sets have one of their rarest shingles in
+common.
 """
 
 from __future__ import annotations
@@ -36,23 +38,33 @@ REGION_NODES = 1000
 FREQUENCY_BITS = 20
 
 _FACTORS = np.random.default_rng(11).integers(1 << 62, (1 << 63) - 1, HASHES, dtype=np.uint64) | np.uint64(1)
-_HASH_BITS = np.uint64((1 << 44) - 1)
+#: Bits of a shingle's hash that sets are compared by.
+_SET_BITS = 48
 
 
 def shingle_sets(block: TextBlock, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingle hashes (44 bits, sorted) of each document, and where each begins.
+    """Distinct 64-bit shingle hashes (sorted) of each document, and where each begins.
 
     A text of fewer words is one shingle, a text without words has none.
     """
     words = Words(block, SPACED, lower=True)
-    keys = []
-    for n in range(1, size + 1):
-        at = words.starts(n) if n == size else words.bounds[:-1][words.counts == n]
-        keys.append(words.doc[at].astype(np.uint64) << np.uint64(44) | words.ngrams(n)[at] & _HASH_BITS)
-    found = np.sort(np.concatenate(keys))
-    found = found[np.append(True, found[1:] != found[:-1])] if len(found) else found
-    bounds = np.searchsorted(found >> np.uint64(44), np.arange(len(block) + 1, dtype=np.uint64))
-    return found & _HASH_BITS, bounds
+    whole = {n: words.ngrams(n) for n in range(1, size + 1)}
+    sets = [np.unique(whole[min(n, size)][at : at + max(n - size, 0) + 1]) if n else np.zeros(0, np.uint64) for at, n in zip(words.bounds[:-1].tolist(), words.counts.tolist(), strict=True)]
+    return np.concatenate(sets), np.append(0, np.cumsum([len(own) for own in sets]))
+
+
+def pack(hashes: np.ndarray) -> bytes:
+    """A sorted set of hashes, shortened to the bits that sets are compared by."""
+    short = np.unique(hashes & np.uint64((1 << _SET_BITS) - 1))
+    return short.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : _SET_BITS // 8].tobytes()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    """The values of one or more packed sets."""
+    size = _SET_BITS // 8
+    values = np.zeros((len(packed) // size, 8), np.uint8)
+    values[:, :size] = np.frombuffer(packed, np.uint8).reshape(-1, size)
+    return values.view("<u8").ravel()
 
 
 def set_identities(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -89,21 +101,27 @@ def _sketch(size: int):
 def forest_regions(nodes: DataFrame, work: WorkFolder) -> tuple[DataFrame, DataFrame]:
     """Regions of the forest with two nodes at least, and the nodes of dense regions.
 
-    The regions (`region`, `node`) have the dense ones in random parts, from half of the
+    The regions (`region`, `node`) have the dense ones in sorted runs, from half of the
     trees.  Of regions with the same nodes, as most pairs of copies have in many trees, one
     stays.
     """
     twice = F.concat("signature", "signature")  # each tree reads the values from another one on
     placed = nodes.select("node", twice.alias("values"), F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
     begin = F.col("tree") * (2 * HASHES // TREES) + 1
-    rows = placed.select("node", "tree", F.xxhash64("tree", F.substring("values", begin, F.lit(2 * PREFIX))).alias("region"))
+    read = F.substring("values", begin, F.lit(2 * HASHES))
+    rows = placed.select("node", "tree", F.xxhash64("tree", F.substring("values", begin, F.lit(2 * PREFIX))).alias("region"), read.alias("order"))
     sizes = work.saved(rows.groupBy("region").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("who")).filter("n > 1"))
     small = sizes.filter(F.col("n") <= REGION_NODES).groupBy("n", "who").agg(F.min("region").alias("region"))
     whole = rows.select("region", "node").join(small.select("region"), "region")
-    crowd = work.saved(rows.join(small_side(sizes.filter(F.col("n") > REGION_NODES).select("region", "n")), "region"))
-    part = F.pmod(F.xxhash64("node", "region"), F.ceil(F.col("n") / REGION_NODES))
-    parts = crowd.filter(F.col("tree") % 2 == 0).select(F.xxhash64("region", part).alias("region"), "node")
-    return work.saved(whole.unionByName(parts)), work.saved(crowd.select("node").distinct())
+    crowd = rows.join(small_side(sizes.filter(F.col("n") > REGION_NODES).select("region")), "region")
+    crowded = work.saved(crowd.select("node").distinct())
+    if crowded.isEmpty():
+        return work.saved(whole), crowded
+    # Sorted rows are numbered from 0 within each partition, so a quotient names a run.
+    place = F.monotonically_increasing_id()
+    ordered = crowd.filter(F.col("tree") % 2 == 0).orderBy("tree", "order", "node").select("node", F.floor(place / REGION_NODES).alias("run"))
+    runs = ordered.select(F.xxhash64(F.lit("run"), "run").alias("region"), "node")
+    return work.saved(whole.unionByName(work.saved(runs))), crowded
 
 
 def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
@@ -112,13 +130,13 @@ def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     They are so many that two sets of the wanted similarity have one of them in common.
     That holds for any order of the shingles, so frequencies may be rough.
     """
-    shift = np.uint32(32 - FREQUENCY_BITS)
+    shift = np.uint64(_SET_BITS - FREQUENCY_BITS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << FREQUENCY_BITS, np.int64)
         for batch in batches:
-            values = np.frombuffer(b"".join(batch.column("shingles").to_pylist()), np.uint32)
-            total += np.bincount(values >> shift, minlength=len(total))
+            values = unpack(b"".join(batch.column("shingles").to_pylist()))
+            total += np.bincount((values >> shift).astype(np.int64), minlength=len(total))
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["slot", "n"])
 
@@ -129,9 +147,9 @@ def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rarest = [np.zeros(0, np.uint32)]
+            rarest = [np.zeros(0, np.uint64)]
             for value in batch.column("shingles").to_pylist():
-                own = np.frombuffer(value, np.uint32)
+                own = unpack(value)
                 rarest.append(own[np.lexsort((own, shared.value[own >> shift]))][: len(own) + 1 + -percent * len(own) // 100])
             times = [len(own) for own in rarest[1:]]
             columns = [pa.array(np.repeat(batch.column(c).to_numpy(), times)) for c in ("node", "root")]
@@ -193,7 +211,7 @@ def _confirm(percent: int):
     def confirm(group: pa.Table) -> pa.Table:
         nodes, first = np.unique(group["node"].to_numpy(), return_index=True)
         column = group["shingles"].combine_chunks()
-        sets = [np.frombuffer(column[int(i)].as_py(), np.uint32) for i in first]
+        sets = [unpack(column[int(i)].as_py()) for i in first]
         root = list(range(len(nodes)))
 
         def find(i: int) -> int:
@@ -237,7 +255,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 texts = batch.column("text").filter(pa.array(holds(wanted.value, batch.column("key").to_numpy().view(np.uint64))))
                 for block in text_blocks(texts):
                     shingles, bounds = shingle_sets(block, shingle_words)
-                    sets = [np.unique(shingles[a:b].astype(np.uint32)).tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+                    sets = [pack(shingles[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
                     yield pa.RecordBatch.from_arrays([pa.array(set_identities(shingles, bounds).view(np.int64)), pa.array(sets, pa.binary())], ["node", "shingles"])
 
         return picked.select(F.xxhash64("doc_id").alias("key"), "text").mapInArrow(gather, "node long, shingles binary")
