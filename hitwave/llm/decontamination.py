@@ -21,11 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitwave.llm.storage import WorkFolder
-from hitwave.llm.words import ALPHANUMERIC, Words, text_blocks
+from hitwave.llm.words import ALPHANUMERIC, Words, mix, text_blocks
 
 WINDOW = 13
 #: Benchmark words in one slice; a slice takes at most about 100 bytes a word in a task.
 SLICE_WORDS = 1_000_000
+#: Places where a window may occur that are compared at a time.
+CANDIDATES = 1 << 20
 #: A document is contaminated if at least one in this many of its words is hit.
 HIT_SHARE = 20
 
@@ -50,12 +52,17 @@ class Lookup:
 
 @dataclass
 class Windows:
-    """Windows of one slice, keyed by their rarest word."""
+    """Distinct windows of one slice, keyed by their rarest word.
+
+    Items may share a passage, such as a prompt; its windows are kept once, with a list of
+    the items.
+    """
 
     words: np.ndarray  # hashes of all item words, item after item
     start: np.ndarray  # first word of each window
     length: np.ndarray
-    item: np.ndarray  # index into `names`
+    item: np.ndarray  # window i is in items item[listed[i]:listed[i + 1]], indexes into `names`
+    listed: np.ndarray
     names: list[str]
     offset: np.ndarray  # of the rarest word in its window
     prefix: Lookup  # rarest words
@@ -72,22 +79,45 @@ class Windows:
             item.append(np.full(n, k))
             at += len(own)
         start, length, item = map(np.concatenate, (start, length, item))
-        vocabulary, index = np.unique(words, return_inverse=True)
-        rarity = np.array([counts.get(int(w), 0) for w in vocabulary])[index]
+        same = length.astype(np.uint64)
+        for k in range(size):
+            same = np.where(k < length, mix(same * np.uint64(3) + words[np.minimum(start + k, len(words) - 1)]), same)
+        _, one, window = np.unique(same, return_index=True, return_inverse=True)
+        item, start, length = item[np.argsort(window, kind="stable")], start[one], length[one]
+        listed = np.append(0, np.cumsum(np.bincount(window)))
+        vocabulary, index, repeats = np.unique(words, return_inverse=True, return_counts=True)
+        # Of equally rare words the one that fewer windows have, so that a shared prompt is not it.
+        rarity = np.array([counts.get(int(w), 0) for w in vocabulary] + repeats / (len(words) + 1))[index]
         places = np.arange(size)
         inside = np.minimum(start[:, None] + places, len(words) - 1)
-        offset = np.where(places < length[:, None], rarity[inside], np.iinfo(np.int64).max).argmin(axis=1)
+        offset = np.where(places < length[:, None], rarity[inside], np.inf).argmin(axis=1)
         rarest = words[start + offset]
         order = np.argsort(rarest, kind="stable")
         lookup = Lookup(rarest)
         first = np.append(np.searchsorted(rarest[order], lookup.values), len(order))
-        return cls(words, start[order], length[order], item[order], names, offset[order], lookup, first)
+        sizes = np.diff(listed)[order]
+        moved = np.append(0, np.cumsum(sizes))
+        item = item[np.repeat(listed[:-1][order] - moved[:-1], sizes) + np.arange(len(item))]
+        return cls(words, start[order], length[order], item, moved, names, offset[order], lookup, first)
+
+    def names_of(self, windows: np.ndarray) -> list[str]:
+        """Items that have any of the windows."""
+        found = [self.item[self.listed[w] : self.listed[w + 1]] for w in np.unique(windows).tolist()]
+        return [self.names[i] for i in np.unique(np.concatenate(found)).tolist()]
 
     def occurrences(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Every (window, first document word) in a block where all words agree."""
         at, key = self.prefix.find(words.hash)
         repeat = self.first[key + 1] - self.first[key]
-        window = np.repeat(self.first[key] - np.cumsum(repeat) + repeat, repeat) + np.arange(repeat.sum())
+        # As many words at a time as give a bounded number of candidates.
+        piece = np.cumsum(repeat) // CANDIDATES
+        cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(at)]
+        found = [self._agreeing(words, at[a:b], self.first[key[a:b]], repeat[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+    def _agreeing(self, words: Words, at: np.ndarray, first: np.ndarray, repeat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Occurrences among windows first, first + 1, ... of the words at some places."""
+        window = np.repeat(first - np.cumsum(repeat) + repeat, repeat) + np.arange(repeat.sum())
         at = np.repeat(at, repeat)
         begin = at - self.offset[window]
         fits = (begin >= words.bounds[words.doc[at]]) & (begin + self.length[window] <= words.bounds[words.doc[at] + 1])
@@ -139,25 +169,25 @@ def _scan(docs: DataFrame, windows: Windows) -> DataFrame:
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
         for batch in batches:
-            n_words, (n_hit, hits, items) = [], (batch.column(c).to_pylist() for c in ("n_hit", "hits", "items"))
             for block in text_blocks(batch.column("text")):
+                # Rows leave block by block, because a document may list very many items.
+                rows = batch.slice(block.first, len(block))
+                n_hit, hits, items = (rows.column(c).to_pylist() for c in ("n_hit", "hits", "items"))
                 words = Words(block, ALPHANUMERIC, lower=True)
-                n_words.append(words.counts)
                 window, begin = index.occurrences(words)
-                if not len(window):
-                    continue
                 steps = np.bincount(begin, minlength=len(words.start) + 1) - np.bincount(begin + index.length[window], minlength=len(words.start) + 1)
                 covered = np.cumsum(steps[:-1]) > 0
                 doc = words.doc[begin]
-                pairs = np.unique(np.stack([doc, index.item[window]]), axis=1)
-                for d in np.unique(doc).tolist():
+                order = np.argsort(doc, kind="stable")
+                hit, first = np.unique(doc[order], return_index=True)
+                for d, own_windows in zip(hit.tolist(), np.split(window[order], first[1:]), strict=False):
                     own = covered[words.bounds[d] : words.bounds[d + 1]]
-                    if hits[block.first + d]:
-                        own = own | np.unpackbits(np.frombuffer(hits[block.first + d], np.uint8), count=len(own)).astype(bool)
-                    n_hit[block.first + d], hits[block.first + d] = int(own.sum()), np.packbits(own).tobytes()
-                    items[block.first + d] = (items[block.first + d] or []) + [index.names[i] for i in pairs[1][pairs[0] == d]]
-            new = {"n_words": pa.array(np.concatenate([np.zeros(0, np.int64), *n_words])), "n_hit": pa.array(n_hit, pa.int64()), "hits": pa.array(hits, pa.binary()), "items": pa.array(items, pa.list_(pa.string()))}
-            yield pa.RecordBatch.from_arrays([new.get(c, batch.column(c) if c not in new else None) for c in batch.schema.names], batch.schema.names)
+                    if hits[d]:
+                        own = own | np.unpackbits(np.frombuffer(hits[d], np.uint8), count=len(own)).astype(bool)
+                    n_hit[d], hits[d] = int(own.sum()), np.packbits(own).tobytes()
+                    items[d] = (items[d] or []) + index.names_of(own_windows)
+                new = {"n_words": pa.array(words.counts.astype(np.int64)), "n_hit": pa.array(n_hit, pa.int64()), "hits": pa.array(hits, pa.binary()), "items": pa.array(items, pa.list_(pa.string()))}
+                yield pa.RecordBatch.from_arrays([new[c] if c in new else rows.column(c) for c in rows.schema.names], rows.schema.names)
 
     return docs.mapInArrow(look, docs.schema)
 

@@ -97,6 +97,17 @@ def test_benchmark_overlap_in_one_and_many_slices(spark, docs, texts, monkeypatc
     assert results(decontamination.benchmark_overlap(docs, table), *columns) == expected
 
 
+def test_many_items_that_share_a_prompt(spark):
+    """Items and texts are made up for the test; the prompt's two windows are in every item."""
+    prompt = " ".join(f"p{k}" for k in range(14))
+    items = {k: f"{prompt} q{k} r{k}" for k in range(300)}
+    rows = {1: prompt, 2: f"x {prompt} q7", 3: prompt.rsplit(" ", 2)[0], 4: "y " * 400 + prompt, 5: items[3]}
+    found = decontamination.benchmark_overlap(
+        spark.createDataFrame([*rows.items()], "doc_id long, text string"), spark.createDataFrame([*items.items()], "item_id int, text string")
+    )
+    assert results(found, "n_words", "n_hit", "n_items", "items_sha256", "contaminated") == benchmark_hits(rows, items, 13)
+
+
 def test_personal_data_spans(spark):
     """All addresses and numbers are made up for the test."""
     rows = {1: "😀 x@y.example.com, 1.2.3.4.5 999.1.1.1", 2: "4111 1111 1111 1111 and +1 (555) 010-0199", 3: None, 4: "a" * 50_000 + "@x", 5: "1" * 50_000}
