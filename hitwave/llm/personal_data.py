@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -95,8 +97,17 @@ def features(text: str, span: Span) -> list[float]:
     ]
 
 
-def _overlaps(span: Span, others: list[Span]) -> bool:
-    return any(span[1] < o[2] and o[1] < span[2] for o in others)
+def apart_from(spans: list[Span], others: list[Span]) -> list[Span]:
+    """Spans that overlap none of the others; each is compared with one of them only."""
+    others = sorted(others, key=lambda o: o[1])
+    starts = [o[1] for o in others]
+    ends = list(accumulate((o[2] for o in others), max))
+    kept = []
+    for span in spans:
+        before = bisect_left(starts, span[2])
+        if not before or ends[before - 1] <= span[1]:
+            kept.append(span)
+    return kept
 
 
 def _listed(spans: list[Span]) -> str:
@@ -112,7 +123,7 @@ def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             strict, loose = [], []
             if _TRACE.search(text) or "at)" in text or "at]" in text:
                 strict = strict_spans(text)
-                loose = [s for s in loose_spans(text) if not _overlaps(s, strict)]
+                loose = apart_from(loose_spans(text), strict)
             sure.append(len(strict))
             spans.append([x for s in strict + loose for x in s])
             described.append([x for s in strict + loose for x in features(text, s)])

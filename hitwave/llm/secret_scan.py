@@ -69,15 +69,22 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     owners = spans.groupBy("secret").agg(F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories"))
     live = (F.col("owners") <= LIVE_OWNERS) & (F.col("repositories") <= LIVE_REPOSITORIES)
     judged = spans.join(owners, "secret").filter((F.col("kind") < len(STRICT)) | live)
-    found = judged.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end"))).alias("found"))
+    # A live span overlaps a strict one that begins no later and ends behind its start, or one
+    # that begins before its end.
+    strict_span = F.col("kind") < len(STRICT)
+    near = Window.partitionBy("row").orderBy("start")
+    until = F.max(F.when(strict_span, F.col("end"))).over(near.rangeBetween(Window.unboundedPreceding, 0))
+    following = F.min(F.when(strict_span, F.col("start"))).over(near.rangeBetween(0, Window.unboundedFollowing))
+    placed = judged.withColumns({"until": until, "following": following})
+    covered = F.coalesce(F.col("until") > F.col("start"), F.lit(False)) | F.coalesce(F.col("following") < F.col("end"), F.lit(False))
+    found = placed.filter(strict_span | ~covered).groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end"))).alias("found"))
     strict = F.filter("found", lambda s: s["kind"] < len(STRICT))
-    apart = F.filter("found", lambda s: (s["kind"] < len(STRICT)) | ~F.exists(F.col("strict"), lambda o: (s["start"] < o["end"]) & (o["start"] < s["end"])))
     names = F.array(*map(F.lit, kinds))
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.element_at(names, s["kind"] + 1), s["start"], s["end"])), ",")
 
-    by_row = found.withColumn("strict", strict).withColumn("every", apart).select("row", "strict", listed(F.col("strict")).alias("base"), listed(F.col("every")).alias("spans"))
+    by_row = found.withColumn("strict", strict).select("row", "strict", listed(F.col("strict")).alias("base"), listed(F.col("found")).alias("spans"))
 
     def number(kind: int) -> Column:
         return F.coalesce(F.size(F.filter("strict", lambda s: s["kind"] == kind)), F.lit(0)).cast("long")
