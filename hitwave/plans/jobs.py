@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitwave.config import DEFAULT_MARKET
-from hitwave.plans import audits, comparisons, dashboard, ingest, models, quality, refresh, reports
+from hitwave.plans import audits, comparisons, dashboard, forecasts, ingest, models, quality, refresh, reports
 from hitwave.plans.store import TrackStore
 from hitwave.schemas import RAW_TRACK_FIELDS
 from hitwave.session import run_dir
@@ -284,7 +284,8 @@ def run_publish_track_messages(spark, tables_dir, as_of: dt.date | None = None):
 def _consumed_feed(spark, tables_dir) -> live.LiveFeed:
     work = run_dir(spark, "feed")
     feed = live.LiveFeed(f"{work}/live_feed", f"{work}/rejects", f"{work}/checkpoint")
-    feed.run_available(tables.stream_track_messages(spark, tables_dir))
+    if tables.exists(spark, tables_dir, "track_messages"):
+        feed.run_available(tables.stream_track_messages(spark, tables_dir))
     return feed
 
 
@@ -556,6 +557,12 @@ def run_artist_market_debuts(spark, tables_dir):
     return comparisons.artist_market_debuts(models.artist_stats_mart(_staging(spark, tables_dir)))
 
 
+def run_artist_score_forecast(spark, tables_dir, as_of: dt.date | None = None):
+    """Expected mean score of every artist and market on the report date, from the days before it."""
+    as_of = as_of or report_date(spark, tables_dir)
+    return forecasts.artist_score_forecast(models.artist_stats_mart(_staging(spark, tables_dir)), as_of)
+
+
 def run_unify_artist_names(spark, tables_dir):
     """One name for all spellings of an artist that differ in case, Unicode form or outer space."""
     return comparisons.unify_artist_names(_raw(spark, tables_dir))

@@ -3,6 +3,7 @@
 Each table is a Parquet dataset named ``<name>.parquet`` inside a folder of tables:
 a single file or a folder of files (partitioned or not).  Filters on the returned
 DataFrames reach the Parquet scan, so date filters prune row groups or partitions.
+A table that does not exist yet has its columns and no rows.
 """
 
 from __future__ import annotations
@@ -14,8 +15,31 @@ from hitwave import schemas
 from hitwave.session import table_path
 
 
+def read_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """A Parquet table, or None when its path does not exist yet; other errors propagate."""
+    try:
+        df = spark.read.schema(schema).parquet(path)
+        df.schema  # resolves the path
+        return df
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return None
+        raise
+
+
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A Parquet table; it has no rows before its first write."""
+    found = read_or_none(spark, path, schema)
+    return spark.createDataFrame([], schema) if found is None else found
+
+
+def exists(spark: SparkSession, tables_dir: str, name: str) -> bool:
+    """Whether a table is in a folder of tables."""
+    return read_or_none(spark, table_path(tables_dir, name), "any string") is not None
+
+
 def _read(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(table_path(tables_dir, name))
+    return read_or_empty(spark, table_path(tables_dir, name), schema)
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
@@ -32,21 +56,13 @@ def _stream(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFram
 
 
 def read_raw_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored daily snapshot, one row per (track, market, day); no rows before its first write."""
-    found = read_raw_tracks_or_none(spark, tables_dir)
-    return spark.createDataFrame([], schemas.RAW_TRACKS) if found is None else found
+    """The stored daily snapshot, one row per (track, market, day)."""
+    return _read(spark, tables_dir, "raw_tracks", schemas.RAW_TRACKS)
 
 
 def read_raw_tracks_or_none(spark: SparkSession, tables_dir: str) -> DataFrame | None:
-    """The snapshot, or None when the table does not exist yet; other errors propagate."""
-    try:
-        df = _read(spark, tables_dir, "raw_tracks", schemas.RAW_TRACKS)
-        df.schema  # resolves the path
-        return df
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return None
-        raise
+    """The snapshot, or None when the table does not exist yet."""
+    return read_or_none(spark, table_path(tables_dir, "raw_tracks"), schemas.RAW_TRACKS)
 
 
 def read_search_responses(spark: SparkSession, tables_dir: str) -> DataFrame:

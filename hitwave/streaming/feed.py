@@ -22,6 +22,7 @@ from hitwave import schemas
 from hitwave.config import FEED_TAIL
 from hitwave.functions.messages import decode_messages
 from hitwave.schemas import MESSAGE_FIELDS
+from hitwave.sources.tables import read_or_empty
 
 
 def decode_track_messages(messages: DataFrame) -> DataFrame:
@@ -101,7 +102,7 @@ class LiveFeed:
             query.awaitTermination()
 
     def read_feed(self, spark) -> DataFrame:
-        return spark.read.schema(schemas.LIVE_FEED).parquet(self.feed_path)
+        return read_or_empty(spark, self.feed_path, schemas.LIVE_FEED)
 
     def read_rejects(self, spark) -> DataFrame:
-        return spark.read.schema(schemas.FEED_REJECTS).parquet(self.rejects_path)
+        return read_or_empty(spark, self.rejects_path, schemas.FEED_REJECTS)

@@ -61,6 +61,9 @@ def test_reports_on_a_missing_snapshot_have_columns_and_no_rows(spark, scratch):
         df = job(spark, scratch)
         assert df.columns and df.count() == 0
     assert jobs.run_report_readiness(spark, scratch).count() >= 0
+    assert jobs.run_market_popularity(spark, scratch).count() == 0
+    assert jobs.run_live_feed_latest(spark, scratch).count() == 0
+    assert jobs.run_dashboard_render(spark, scratch).columns == ["panel", "position", "row_json"]
 
 
 def test_matrix_of_all_markets_has_every_named_artist(spark, data_root):
