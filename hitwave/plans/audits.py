@@ -6,15 +6,21 @@ as equal to NULL, counts repeated rows, and needs no join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitwave import schemas
 from hitwave.config import PER_QUERY
 from hitwave.plans import ingest
 from hitwave.schemas import MESSAGE_FIELDS
+from hitwave.sources.tables import materialise
 from hitwave.streaming.feed import feed_rows
 
+#: Texts of a market that one round of the query selection weighs against each other.  A round
+#: tells finds apart by which of these texts made them, at most 2 ** SHORTLIST kinds a market.
+SHORTLIST = 12
+
 
 def feed_delivery_audit(raw: DataFrame, messages: DataFrame) -> DataFrame:
     """Per day and market: how often each snapshot row reached the topic, and stray messages.
@@ -110,3 +116,61 @@ def artist_collaborations(responses: DataFrame) -> DataFrame:
     first = tracks.withColumn("artist_a", F.explode("artists"))
     pairs = first.withColumn("artist_b", F.explode(F.filter("artists", lambda other: other > F.col("artist_a"))))
     return pairs.groupBy("artist_a", "artist_b").agg(F.countDistinct("track_id").alias("n_tracks"), F.countDistinct("country").alias("n_markets"))
+
+
+def _next_texts(kinds: pd.DataFrame) -> pd.DataFrame:
+    """The texts of one market's shortlist that certainly come next, in order, with their new finds.
+
+    ``kinds`` counts the finds by the shortlisted texts that made them (bits of ``mask``).  Texts
+    outside the shortlist find at most as much as ``rival``, the best of them, so picking stops
+    where the rival could come first.
+    """
+    texts, rival = list(kinds["texts"].iloc[0]), kinds["rival"].iloc[0]
+    mask, n = kinds["mask"].to_numpy(), kinds["n"].to_numpy().copy()
+    picked = []
+    while True:
+        new = [(-int(n[mask >> i & 1 == 1].sum()), text, i) for i, text in enumerate(texts)]
+        best = min(new)
+        if best[0] == 0 or (rival is not None and (-rival["n"], rival["query"]) < best[:2]):
+            break
+        picked.append((kinds["country"].iloc[0], len(picked), best[1], -best[0]))
+        n[mask >> best[2] & 1 == 1] = 0
+    return pd.DataFrame(picked, columns=["country", "step", "query", "n_new"])
+
+
+def search_query_selection(responses: DataFrame, work_path: str) -> DataFrame:
+    """Each market's search texts, ordered so that every next one adds the most tracks of the day.
+
+    A find is a track on a day; texts that add none are left out.  Finds made by the same texts
+    are counted together.  Each round shortlists the texts with the most finds left in every
+    market and takes as many of them as are certain to come next, at least one.
+    """
+    spark, latest = responses.sparkSession, ingest.latest_runs(responses)
+    text = latest.select("response_id", "query").dropDuplicates(["response_id"])
+    hits = ingest.flatten_hits(latest, PER_QUERY).where(F.col("track_id").isNotNull())
+    hits = hits.select("response_id", "country", "fetch_date", "track_id").join(text, "response_id")
+    finds = hits.groupBy("country", "fetch_date", "track_id").agg(F.sort_array(F.collect_set("query")).alias("queries"))
+    left = materialise(spark, finds.groupBy("country", "queries").agg(F.count("*").alias("n")), f"{work_path}/finds")
+    order, chosen, rounds = Window.partitionBy("country").orderBy(F.desc("n"), "query"), None, 0
+    while not left.isEmpty():
+        rounds += 1
+        counts = left.select("country", "n", F.explode("queries").alias("query")).groupBy("country", "query").agg(F.sum("n").alias("n"))
+        best = counts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= SHORTLIST + 1)
+        listed = F.col("place") <= SHORTLIST
+        shortlists = best.groupBy("country").agg(
+            F.collect_list(F.when(listed, F.col("query"))).alias("texts"), F.first(F.when(~listed, F.struct("n", "query")), ignorenulls=True).alias("rival")
+        )
+        bits = F.transform("texts", lambda q, i: F.when(F.array_contains("queries", q), F.pow(F.lit(2.0), i)).otherwise(0.0))
+        mask = F.aggregate(bits, F.lit(0.0), lambda total, bit: total + bit).cast("long")
+        kinds = left.join(shortlists, "country").groupBy("country", "texts", "rival", mask.alias("mask")).agg(F.sum("n").alias("n"))
+        picked = kinds.groupBy("country").applyInPandas(_next_texts, "country string, step int, query string, n_new long")
+        picked = materialise(spark, picked.withColumn("round", F.lit(rounds)), f"{work_path}/picked-{rounds}")
+        chosen = picked if chosen is None else chosen.unionByName(picked)
+        done = picked.groupBy("country").agg(F.collect_list("query").alias("done"))
+        left = left.join(done, "country").where(~F.arrays_overlap("queries", "done")).drop("done")
+        left = materialise(spark, left, f"{work_path}/left-{rounds}")
+    if chosen is None:
+        chosen = spark.createDataFrame([], "country string, step int, query string, n_new long, round int")
+    taken = Window.partitionBy("country").orderBy("round", "step")
+    share = F.sum("n_new").over(taken) / F.sum("n_new").over(Window.partitionBy("country"))
+    return chosen.select("country", F.row_number().over(taken).cast("long").alias("position"), "query", "n_new", share.alias("covered"))

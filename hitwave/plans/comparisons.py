@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hitwave.operators.components import connected_components
 from hitwave.operators.topn import top_n_per_group
 
 WEEKLY_TOP = 10
@@ -151,3 +152,20 @@ def track_catalog(raw: DataFrame) -> DataFrame:
         *(known(F.col(c), ~F.col(c).isin("", "Unknown")).alias(c) for c in ("track_name", "artist_name", "album_name")),
         known(F.col("duration_ms"), F.col("duration_ms") != 0).alias("duration_ms"),
     )
+
+
+def unify_track_releases(staging: DataFrame, work_path: str) -> DataFrame:
+    """One id for all catalog ids of a song: ids whose rows share track and artist name, and chains of them.
+
+    Names compare exactly after trimming; missing and 'Unknown' names link nothing.  ``song_id``
+    is the song's smallest track id, ``n_ids`` the number of its ids.
+    """
+    names = ["track_name", "artist_name"]
+    known = [F.col(name).isNotNull() & ~F.col(name).isin("", "Unknown") for name in names]
+    named = staging.where(known[0] & known[1]).select("track_id", *names).distinct()
+    first = named.groupBy(*names).agg(F.min("track_id").alias("b"))
+    links = named.join(first, names).select(F.col("track_id").alias("a"), "b")
+    roots = connected_components(links, work_path).withColumnRenamed("node", "track_id")
+    ids = staging.select("track_id").distinct()
+    songs = ids.join(roots, "track_id", "left").select("track_id", F.coalesce("root", "track_id").alias("song_id"))
+    return songs.join(songs.groupBy("song_id").agg(F.count("*").alias("n_ids")), "song_id").select("track_id", "song_id", "n_ids")

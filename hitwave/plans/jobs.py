@@ -32,6 +32,7 @@ from hitwave.sources import tables
 from hitwave.streaming import feed as live
 from hitwave.streaming.chart import CurrentChart
 from hitwave.streaming.responses import ResponseIngest
+from hitwave.streaming.runs import PublishRuns
 from hitwave.streaming.topic import FileTopic, message_values
 
 
@@ -178,19 +179,39 @@ def run_backfill_raw_tracks(spark, tables_dir, seed: int = 0, store: str | None
     return _stored_rows(tracks)
 
 
+def _hourly_refresh(spark, tables_dir, as_of, seed, store) -> tuple[TrackStore, DataFrame]:
+    """One hourly run; the snapshot after it and what it did to each market."""
+    as_of = as_of or ingest_date(spark, tables_dir)
+    work = run_dir(spark, "refresh")
+    base = store or work
+    tracks = _store(spark, tables_dir, work, store)
+    outcomes = refresh.hourly_refresh(
+        spark,
+        tracks,
+        tables.read_search_responses(spark, tables_dir),
+        refresh.Marts(spark, f"{base}/marts"),
+        FileTopic(spark, f"{base}/topic"),
+        f"{work}/run",
+        as_of,
+        seed,
+        f"{base}/quarantine",
+        f"{base}/refresh_reports",
+    )
+    return tracks, outcomes
+
+
 def run_hourly_refresh(
     spark, tables_dir, as_of: dt.date | None = None, seed: int = 0, store: str | None = None
 ):
     """The hourly job for one day (default: the latest landed): ingest, marts, publish; the snapshot after it."""
-    as_of = as_of or ingest_date(spark, tables_dir)
-    work = run_dir(spark, "refresh")
-    tracks = _store(spark, tables_dir, work, store)
-    marts = refresh.Marts(spark, f"{store or work}/marts")
-    topic = FileTopic(spark, f"{store or work}/topic")
-    responses = tables.read_search_responses(spark, tables_dir)
-    quarantine = f"{store or work}/quarantine"
-    refresh.hourly_refresh(spark, tracks, responses, marts, topic, f"{work}/run", as_of, seed, quarantine)
-    return _stored_rows(tracks)
+    return _stored_rows(_hourly_refresh(spark, tables_dir, as_of, seed, store)[0])
+
+
+def run_refresh_market_report(
+    spark, tables_dir, as_of: dt.date | None = None, seed: int = 0, store: str | None = None
+):
+    """The hourly job for one day; what it did to each market, which is kept in the table refresh_reports."""
+    return _hourly_refresh(spark, tables_dir, as_of, seed, store)[1]
 
 
 def run_incremental_response_ingest(spark, tables_dir, seed: int = 0, store: str | None = None):
@@ -593,3 +614,27 @@ def run_feed_delivery_audit(spark, tables_dir):
 def run_snapshot_repair_plan(spark, tables_dir):
     """Every market and day whose stored chart is missing or differs from its landed responses."""
     return audits.snapshot_repair_plan(_raw(spark, tables_dir), tables.read_search_responses(spark, tables_dir))
+
+
+def run_search_query_selection(spark, tables_dir):
+    """Each market's search texts in the order that finds the most tracks with the fewest calls."""
+    return audits.search_query_selection(tables.read_search_responses(spark, tables_dir), run_dir(spark, "query-selection"))
+
+
+def run_publish_run_monitor(spark, tables_dir, store: str | None = None):
+    """Every publish run of the streamed topic, and how many snapshot rows it missed; with a store, resumed."""
+    work = store or run_dir(spark, "publish-runs")
+    runs = PublishRuns(spark, f"{work}/publish_runs", f"{work}/publish_runs_checkpoint", _raw(spark, tables_dir))
+    if tables.exists(spark, tables_dir, "track_messages"):
+        runs.start(tables.stream_track_messages(spark, tables_dir), available_now=True).awaitTermination()
+    return runs.read()
+
+
+def run_unify_track_releases(spark, tables_dir):
+    """One id for all catalog ids of the same song."""
+    return comparisons.unify_track_releases(_staging(spark, tables_dir), run_dir(spark, "releases"))
+
+
+def run_chart_stay_forecast(spark, tables_dir, as_of: dt.date | None = None):
+    """How likely each track charted a week before the report date is still on the chart on that date."""
+    return forecasts.chart_stay_forecast(_staging(spark, tables_dir), as_of or report_date(spark, tables_dir))

@@ -6,7 +6,8 @@
 * :class:`Marts` writes the staging view and the three mart tables and can refresh
   one date of the dated marts;
 * :func:`hourly_refresh` chains ingest, marts and publishing for one date, the job a
-  scheduler runs every hour; :func:`backfill` re-ingests every landed day.
+  scheduler runs every hour, and keeps a report of what happened to each market;
+  :func:`backfill` re-ingests every landed day.
 
 Intermediate results that feed several writes are materialised once as tables in the
 run folder, so a lost executor never forces the JSON parsing to run again.
@@ -24,14 +25,10 @@ from pyspark.sql import types as T
 from hitwave.plans import ingest, models
 from hitwave.plans.store import PartitionedTable, TrackStore
 from hitwave.sources.marks import ChangedDays, HighWaterMark
+from hitwave.sources.tables import materialise
 from hitwave.streaming.topic import FileTopic, message_values
 
 
-def _materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 @dataclass
 class IngestResult:
     """What an ingest run did: slices rebuilt and slices kept because of length limits."""
@@ -69,9 +66,9 @@ def ingest_into_store(
         # A rerun replaces the bad responses of its slices instead of adding them again.
         bad = ingest.quarantine(responses).write.mode("overwrite").partitionBy("fetch_date", "country")
         bad.option("partitionOverwriteMode", "dynamic").parquet(quarantine_path)
-    batch = _materialise(spark, ingest.ingest(responses, seed=seed), f"{work_path}/batch")
+    batch = materialise(spark, ingest.ingest(responses, seed=seed), f"{work_path}/batch")
     conformed = ingest.conform(batch)
-    refused_df = _materialise(spark, ingest.refused_slices(conformed), f"{work_path}/refused_slices")
+    refused_df = materialise(spark, ingest.refused_slices(conformed), f"{work_path}/refused_slices")
     refused = [(r["fetch_date"], r["country"]) for r in refused_df.collect()]
     requested = requested.join(refused_df, ["fetch_date", "country"], "left_anti")
     accepted = batch.join(refused_df, ["fetch_date", "country"], "left_anti")
@@ -200,6 +197,39 @@ def publish_day(raw: DataFrame, as_of: dt.date, topic: FileTopic) -> None:
     topic.publish(message_values(raw, as_of))
 
 
+OUTCOME_KEPT = "kept"
+OUTCOME_REFUSED = "refused"
+OUTCOME_EMPTIED = "emptied"
+OUTCOME_REPLACED = "replaced"
+REPORT_COLUMNS = ["country", "outcome", "problem", "n_unusable", "n_before", "n_after", "n_published"]
+
+
+def market_outcomes(responses: DataFrame, batch: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """What one refresh did to each market with responses or stored rows of the day.
+
+    ``responses`` are the day's landed responses, ``batch`` the scored rows made from them;
+    ``before`` and ``after`` count the stored rows by country.  A market without responses is
+    'kept', one with a row over a length limit 'refused' (``problem`` names the column), one
+    without usable hits 'emptied', any other 'replaced'.  All stored rows are published.
+    """
+    latest = ingest.validate_responses(ingest.latest_runs(responses)).groupBy("country")
+    landed = latest.agg(F.count_if(F.col("status") != ingest.STATUS_OK).alias("n_unusable"))
+    rows = ingest.conform(batch).groupBy("country").agg(
+        F.min_by("problem", F.when(~F.col("valid"), F.col("rank"))).alias("problem")
+    )
+    found = landed.join(rows.withColumn("has_rows", F.lit(True)), "country", "left").withColumn("landed", F.lit(True))
+    for name, counts in (("n_before", before), ("n_after", after)):
+        found = found.join(counts.select("country", F.col("count").alias(name)), "country", "full")
+    outcome = (
+        F.when(F.col("landed").isNull(), OUTCOME_KEPT)
+        .when(F.col("problem").isNotNull(), OUTCOME_REFUSED)
+        .when(F.col("has_rows").isNull(), OUTCOME_EMPTIED)
+        .otherwise(OUTCOME_REPLACED)
+    )
+    counted = {name: F.coalesce(F.col(name), F.lit(0)) for name in ("n_unusable", "n_before", "n_after")}
+    return found.withColumns({"outcome": outcome, **counted}).withColumn("n_published", F.col("n_after")).select(*REPORT_COLUMNS)
+
+
 def hourly_refresh(
     spark: SparkSession,
     store: TrackStore,
@@ -210,14 +240,29 @@ def hourly_refresh(
     as_of: dt.date,
     seed: int = 0,
     quarantine_path: str | None = None,
-) -> IngestResult:
+    reports_path: str | None = None,
+) -> DataFrame:
     """Ingest the day's latest runs, bring staging and marts up to date, publish the day's rows.
 
     Existing dated marts are refreshed for the dates that changed since their last refresh,
     by this job or another one, instead of being rebuilt over all history.
+
+    Returns this run's :func:`market_outcomes`.  They are also added to the table in
+    ``reports_path``, with the chart day and the time of the run.
     """
     quarantine_path = quarantine_path or f"{work_path}/quarantine"
+    before = materialise(spark, _day_counts(store, as_of), f"{work_path}/before")
     result = ingest_into_store(spark, store, responses, f"{work_path}/ingest", as_of, seed, quarantine_path)
     marts.refresh(store, as_of, f"{work_path}/marts")
     publish_day(store.read(), as_of, topic)
-    return result
+    landed = responses.where(F.col("fetch_date") == F.lit(as_of))
+    outcomes = market_outcomes(landed, result.batch, before, _day_counts(store, as_of))
+    outcomes = materialise(spark, outcomes.coalesce(1), f"{work_path}/outcomes")
+    run = outcomes.select(F.lit(as_of).alias("fetch_date"), F.localtimestamp().alias("finished_at"), *REPORT_COLUMNS)
+    run.write.mode("append").parquet(reports_path or f"{work_path}/refresh_reports")
+    return outcomes
+
+
+def _day_counts(store: TrackStore, as_of: dt.date) -> DataFrame:
+    """Stored rows of one day by country."""
+    return store.read().where(F.col("fetch_date") == F.lit(as_of)).groupBy("country").count()

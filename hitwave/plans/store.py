@@ -174,8 +174,9 @@ class PartitionedTable:
 class TrackStore(PartitionedTable):
     """The raw_tracks snapshot, with one partition per day and market.
 
-    A job that replaces one market's day never reads or writes another market's files,
-    so jobs of different markets can run side by side.
+    A job that replaces one market's day never reads or writes another market's files.
+    Jobs that write should still run one after another: two that start at the same moment
+    can give out the same surrogate ids.
     """
 
     def __init__(
@@ -183,9 +184,18 @@ class TrackStore(PartitionedTable):
     ) -> None:
         super().__init__(spark, path, schemas.RAW_TRACKS, partition_by)
 
+    def create(self, rows: DataFrame) -> TrackStore:
+        """Write ``rows`` as the whole snapshot, and record their greatest id for later writes."""
+        super().create(rows)
+        HighWaterMark(self.spark, self.path).record(rows.agg(F.max("id")).first()[0])
+        return self
+
     def next_id(self) -> int:
-        """The first unused surrogate id (ids only grow)."""
-        top = HighWaterMark(self.spark, self.path).current(self.read(), "id")
+        """The first unused surrogate id (ids only grow); scans the snapshot if none was recorded."""
+        mark = HighWaterMark(self.spark, self.path)
+        top = mark.recorded()
+        if top is None:
+            top = self.read().agg(F.max("id")).first()[0]
         return 1 if top is None else top + 1
 
     def conform(self, batch: DataFrame, base: int) -> DataFrame:
@@ -210,11 +220,11 @@ class TrackStore(PartitionedTable):
         days = slices.select("fetch_date").distinct().collect()
         if not days:
             return
-        ChangedDays(self.spark, self.path).record([r[0] for r in days])
         base = self.next_id()
         staged = self._stage(self.conform(batch, base), slices, work_path)
         self._reserve_ids(staged, base)
-        self._overwrite(staged, slices)
+        with ChangedDays(self.spark, self.path).writing([r[0] for r in days]):
+            self._overwrite(staged, slices)
 
     def insert_if_absent(self, batch: DataFrame, work_path: str) -> None:
         """Append batch rows whose key is new; existing rows and earlier batch rows win.
@@ -229,7 +239,6 @@ class TrackStore(PartitionedTable):
         winners = keyed.groupBy(*key).agg(F.min(F.struct("_order", *[c for c in batch.columns if c not in key])).alias("_w"))
         winners = winners.select(*key, *[F.col(f"_w.{c}").alias(c) for c in batch.columns if c not in key])
         dates = [r[0] for r in batch.select("fetch_date").distinct().collect()]
-        ChangedDays(self.spark, self.path).record(dates)
         stored = self.read().where(F.col("fetch_date").isin(dates)).select(*key)
         new_keyed = winners.join(stored, key, "left_anti")
         nulls = batch.where(F.col("track_id").isNull())
@@ -238,4 +247,5 @@ class TrackStore(PartitionedTable):
         self.conform(additions, base).write.mode("overwrite").parquet(work_path)
         staged = self.spark.read.schema(self.schema).parquet(work_path)
         self._reserve_ids(staged, base)
-        self.append(staged)
+        with ChangedDays(self.spark, self.path).writing(dates):
+            self.append(staged)

@@ -1,8 +1,8 @@
 """High-water marks: the greatest id a table has handed out.
 
-Surrogate ids of the snapshot and offsets of a file topic only grow.  Finding the
-next free value by scanning the whole id column would read a column of the entire
-table on every write; instead each writer appends the greatest value it wrote to a
+Surrogate ids of the snapshot only grow.  Finding the next free value by scanning
+the whole id column would read a column of the entire table on every write; instead
+each writer appends the greatest value it wrote to a
 tiny side table.  The side table lives in a folder whose name starts with an
 underscore, which Spark's file listing skips, so it never shows up as data.
 """
@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 MARK_FOLDER = "_high_water_mark"
@@ -34,16 +36,6 @@ class HighWaterMark:
                 return None
             raise
 
-    def current(self, table: DataFrame, column: str) -> int | None:
-        """The greatest value handed out; scans ``table`` once if no mark was recorded."""
-        recorded = self.recorded()
-        if recorded is not None:
-            return recorded
-        top = table.agg(F.max(column)).first()[0]
-        if top is not None:
-            self.record(int(top))
-        return None if top is None else int(top)
-
     def record(self, value: int | None) -> None:
         if value is not None:
             self.spark.createDataFrame([(int(value),)], "mark long").coalesce(1).write.mode(
@@ -54,7 +46,8 @@ class HighWaterMark:
 class ChangedDays:
     """Which chart days of the table at ``table_path`` were written, in order of writing.
 
-    A writer records its days before it touches the data, so a stopped write is listed too.
+    A writer records its days before it touches the data, so a stopped write is listed too,
+    and again afterwards, for readers that took the days as applied while it wrote.
     """
 
     def __init__(self, spark: SparkSession, table_path: str) -> None:
@@ -67,6 +60,13 @@ class ChangedDays:
             written = self.spark.createDataFrame(rows, "change long, fetch_date date")
             written.coalesce(1).write.mode("append").parquet(self.path)
 
+    @contextmanager
+    def writing(self, days: list[dt.date]) -> Iterator[None]:
+        """Record the days before and after the write inside the ``with`` block."""
+        self.record(days)
+        yield
+        self.record(days)
+
     def since(self, change: int | None) -> tuple[int | None, list[dt.date]]:
         """The latest change, and the distinct days written after ``change``."""
         try:

@@ -33,6 +33,12 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.createDataFrame([], schema) if found is None else found
 
 
+def materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write an intermediate table and return it as read back, which cuts its lineage."""
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def exists(spark: SparkSession, tables_dir: str, name: str) -> bool:
     """Whether a table is in a folder of tables."""
     return read_or_none(spark, table_path(tables_dir, name), "any string") is not None

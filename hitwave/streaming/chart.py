@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hitwave.streaming.feed import feed_rows
+from hitwave.streaming.versions import latest_version, write_version
 
 CHART = "country string, track_id string, track_name string, artist_name string, popularity int, updated_at timestamp_ntz"
 
@@ -50,21 +50,7 @@ class CurrentChart:
     checkpoint_path: str
 
     def _version(self, before: int | None = None) -> DataFrame:
-        """The latest version, or the latest one before a micro-batch."""
-        empty = self.spark.createDataFrame([], CHART)
-        try:
-            stored = self.spark.read.schema(f"{CHART}, version long").parquet(self.path)
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-                return empty
-            raise
-        if before is not None:
-            stored = stored.where(F.col("version") < before)
-        last = stored.agg(F.max("version")).first()[0]
-        if last is None:
-            return empty
-        # A micro-batch that was stopped while it wrote and then repeated leaves equal rows.
-        return stored.where(F.col("version") == last).drop("version").dropDuplicates(["country", "track_id"])
+        return latest_version(self.spark, self.path, CHART, ["country", "track_id"], before)
 
     def _update(self, changed: DataFrame, batch_id: int) -> None:
         changed = changed.persist()
@@ -73,7 +59,7 @@ class CurrentChart:
                 return
             kept = self._version(before=batch_id).join(changed, ["country", "track_id"], "left_anti")
             charts = on_chart(kept.unionByName(changed))
-            charts.coalesce(1).write.mode("append").parquet(f"{self.path}/version={batch_id}")
+            write_version(charts.coalesce(1), self.path, batch_id)
         finally:
             changed.unpersist()
 

@@ -3,7 +3,8 @@
 Two transports share one message layout (partition, offset, timestamp, value):
 
 * a *file topic*, a folder of Parquet files that the publisher appends to and that
-  Structured Streaming reads as a file source (this is what the tests use);
+  Structured Streaming reads as a file source (this is what the tests use).  Published
+  files have no partition and offset, which are a broker's; they read as NULL;
 * Kafka, through Spark's built-in ``kafka`` format (needs the Kafka connector on the
   classpath; not exercised in this repository's tests).
 """
@@ -18,8 +19,6 @@ from pyspark.sql import functions as F
 
 from hitwave import schemas
 from hitwave.functions.messages import encode_message
-from hitwave.session import run_dir
-from hitwave.sources.marks import HighWaterMark
 
 
 def message_values(raw: DataFrame, as_of: dt.date) -> DataFrame:
@@ -38,13 +37,10 @@ class FileTopic:
     can also be a single Parquet file inside a folder of other tables.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, file_glob: str = "*.parquet", partitions: int = 8
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, file_glob: str = "*.parquet") -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.file_glob = file_glob
-        self.partitions = partitions
 
     def read(self) -> DataFrame:
         """All messages as a batch."""
@@ -70,26 +66,8 @@ class FileTopic:
         return reader.parquet(self.path)
 
     def publish(self, values: DataFrame) -> None:
-        """Append one message per row of ``values`` (a ``value`` column), unkeyed.
-
-        Offsets continue after the topic's greatest offset; each write task takes a
-        partition number, the way an unkeyed producer spreads messages.  The messages are
-        staged and their offsets reserved first, so a stopped publish repeats no offset.
-        """
-        mark = HighWaterMark(self.spark, self.path)
-        top = mark.current(self.read(), "offset")
-        base = 0 if top is None else top + 1
-        out = values.select(
-            F.pmod(F.spark_partition_id(), F.lit(self.partitions)).cast("int").alias("partition"),
-            (F.lit(base) + F.monotonically_increasing_id()).alias("offset"),
-            F.localtimestamp().alias("timestamp"),
-            F.col("value"),
-        )
-        work_path = run_dir(self.spark, "messages")
-        out.write.parquet(work_path)
-        staged = self.spark.read.schema(schemas.TRACK_MESSAGES).parquet(work_path)
-        mark.record(staged.agg(F.max("offset")).first()[0])
-        staged.write.mode("append").parquet(self.path)
+        """Append one message per row of ``values`` (a ``value`` column), unkeyed."""
+        values.select(F.localtimestamp().alias("timestamp"), "value").write.mode("append").parquet(self.path)
 
 
 def publish_to_kafka(values: DataFrame, bootstrap_servers: str, topic: str) -> None:
