@@ -7,10 +7,11 @@ import itertools
 import json
 import random
 
-from fixtures import responses, snapshot
+from fixtures import SNAPSHOT_ROWS, responses, snapshot
 from hitwave import schemas
 from hitwave.plans import audits
 from hitwave.streaming.chart import CurrentChart, newest_messages, on_chart
+from hitwave.streaming.runs import PublishRuns
 
 
 def body(*items) -> str:
@@ -93,3 +94,52 @@ def test_current_chart_is_the_same_in_any_order_and_after_a_restart(spark, scrat
         assert {tuple(r) for r in chart.read().collect()} == expected
     batch = on_chart(newest_messages(spark.createDataFrame(sent, schemas.TRACK_MESSAGES)))
     assert {tuple(r) for r in batch.collect()} == expected
+
+
+def _greedy(finds):
+    """Plain greedy cover: finds by text to (text, new finds) in order."""
+    seen, picked = set(), []
+    while new := {text: len(found - seen) for text, found in finds.items() if found - seen}:
+        text = min(new, key=lambda t: (-new[t], t))
+        picked.append((text, new[text]))
+        seen |= finds[text]
+    return picked
+
+
+def test_search_texts_come_in_greedy_order(spark, scratch):
+    """More texts than one round weighs, many ties, a text that adds nothing and one without tracks."""
+    rng = random.Random(4)
+    found = [sorted(rng.sample(range(60), rng.randint(1, 9))) for _ in range(40)] + [[], [1]]
+    bodies = [json.dumps({"tracks": {"items": [{"id": f"t{t}"} for t in tracks] + [None, {"name": "no id"}]}}) for tracks in found]
+    landed = responses(spark, bodies).unionByName(responses(spark, bodies[:1]))
+    rows = audits.search_query_selection(landed, f"{scratch}/selection").orderBy("position").collect()
+    expected = _greedy({f"query {i}": set(tracks) for i, tracks in enumerate(found)})
+    assert [(r["query"], r["n_new"]) for r in rows] == expected
+    assert [r["position"] for r in rows] == list(range(1, len(rows) + 1)) and rows[-1]["covered"] == 1
+    assert audits.search_query_selection(landed.limit(0), f"{scratch}/none").isEmpty()
+
+
+def test_publish_runs_in_any_order_and_with_restarts(spark, scratch):
+    """A late message joins two runs; rejects, repeats and equal stored rows each count."""
+    day = [r for r in SNAPSHOT_ROWS if r[8] == "2024-01-30"]
+    raw = snapshot(spark, [*day, day[3]])  # the row without a track id is stored twice
+    start = dt.datetime(2024, 1, 30, 10)
+    value = [json.dumps(dict(zip(schemas.MESSAGE_FIELDS, (r[1], r[2], r[3], r[5], r[6])))) for r in day]
+    #: Seconds after the start, and the message: one run up to 240 s, the next from 361 s on.
+    sent = [(0, value[0]), (120, value[1]), (240, value[1]), (361, value[3]), (400, "{"), (401, value[0]), (1000, value[2])]
+    rows = [(0, i, start + dt.timedelta(seconds=at), text) for i, (at, text) in enumerate(sent)]
+    late = (0, 99, start + dt.timedelta(seconds=300), value[2])
+
+    def after(monitor, part):
+        spark.createDataFrame(part, schemas.TRACK_MESSAGES).coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
+        stream = spark.readStream.schema(schemas.TRACK_MESSAGES).parquet(f"{scratch}/topic")
+        monitor.start(stream, available_now=True).awaitTermination()
+        found = monitor.read().orderBy("started_at").collect()
+        return [((r[0] - start).seconds, (r[1] - start).seconds, *r[2:]) for r in found]
+
+    def monitor():
+        return PublishRuns(spark, f"{scratch}/runs", f"{scratch}/state", raw)
+
+    after(monitor(), rows[1::2])
+    assert after(monitor(), rows[::2]) == [(0, 240, 3, 0, 5), (361, 401, 3, 1, 4), (1000, 1000, 1, 0, 6)]
+    assert after(monitor(), [late]) == [(0, 401, 7, 1, 2), (1000, 1000, 1, 0, 6)]

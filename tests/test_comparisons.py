@@ -70,3 +70,14 @@ def test_catalog_takes_each_attribute_from_its_newest_known_row(spark):
         (5, None, "x", "x", "x", "FR", 60, 5, "2024-03-02"),
     ])
     assert rows_of(comparisons.track_catalog(raw)) == {("a", "New", "Ana", "One", 900), ("b", None, None, None, None)}
+
+
+def test_releases_of_a_song_are_joined_through_any_chain(spark, scratch):
+    """Neighbours share a title; missing and unknown names join nothing."""
+    chain = [(i, f"c{(i * 7) % 50:02}", f"Title {i // 2 + side}", "Ana") for i in range(50) for side in (0, i % 2)]
+    alone = [(0, "x1", "Unknown", "Ana"), (0, "x2", " Unknown ", "Ana"), (0, "x3", None, "Ana"), (0, "x4", None, "Ana"), (0, "x5", "title 1", "Ana")]
+    rows = [(i, t, name, artist, "One", "FR", 80, 1000, "2024-01-30") for i, t, name, artist in chain + alone]
+    rows.append((0, None, "Title 1", "Ana", "One", "FR", 80, 1000, "2024-01-30"))
+    found = comparisons.unify_track_releases(models.staging_tracks(snapshot(spark, rows)), f"{scratch}/songs").collect()
+    expected = {f"c{i:02}": ("c00", 50) for i in range(50)} | {f"x{i}": (f"x{i}", 1) for i in range(1, 6)}
+    assert {r["track_id"]: (r["song_id"], r["n_ids"]) for r in found} == expected and len(found) == 55

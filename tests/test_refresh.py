@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import functions as F
 
@@ -209,3 +210,38 @@ def test_marts_follow_days_written_by_other_jobs(spark, data_root, scratch):
     for read in ("read_top_tracks", "read_artist_stats", "read_momentum"):
         kept, built = getattr(marts, read)(), getattr(full, read)()
         assert kept.exceptAll(built).isEmpty() and built.exceptAll(kept).isEmpty(), read
+
+
+def test_refresh_reports_what_happened_to_each_market(spark, scratch):
+    """Markets with usable, refused, unusable and no responses; the report is kept with the snapshot."""
+    TrackStore(spark, f"{scratch}/raw_tracks").create(snapshot(spark))
+    too_long = '{"tracks":{"items":[{"id":"ok"},{"id":"x","name":"' + "n" * 301 + '"}]}}'
+    landed = [("US", "{"), ("DE", BODY_US), ("DE", '{"error":{}}'), ("IT", too_long)]
+    parts = [responses(spark, [body], country=c).withColumn("response_id", F.lit(i).cast("long")) for i, (c, body) in enumerate(landed)]
+    reduce(lambda a, b: a.unionByName(b), parts).write.parquet(f"{scratch}/search_responses.parquet")
+    report = jobs.run_refresh_market_report(spark, scratch, store=scratch)
+    expected = [
+        ("DE", "replaced", None, 1, 0, 2, 2), ("FR", "kept", None, 0, 4, 4, 4),
+        ("IT", "refused", "track_name", 0, 0, 0, 0), ("US", "emptied", None, 1, 2, 0, 0),
+    ]
+    assert sorted(map(tuple, report.collect())) == expected
+    kept = spark.read.parquet(f"{scratch}/refresh_reports")
+    assert sorted(map(tuple, kept.where(F.col("fetch_date") == AS_OF).select(*report.columns).collect())) == expected
+
+
+def test_marts_refreshed_during_another_write_catch_up(spark, scratch):
+    store = TrackStore(spark, f"{scratch}/raw").create(snapshot(spark))
+    marts = refresh.Marts(spark, f"{scratch}/marts")
+    marts.refresh(store, AS_OF, f"{scratch}/m1")
+    day = dt.date(2024, 1, 29)
+
+    class Interrupted(TrackStore):
+        def _overwrite(self, staged, requested):
+            marts.refresh(store, AS_OF, f"{scratch}/m2")
+            super()._overwrite(staged, requested)
+
+    landed = responses(spark, [BODY_US], country="US", day=day)
+    refresh.ingest_into_store(spark, Interrupted(spark, f"{scratch}/raw"), landed, f"{scratch}/w", day)
+    marts.refresh(store, AS_OF, f"{scratch}/m3")
+    top = marts.read_top_tracks().where((F.col("country") == "US") & (F.col("fetch_date") == day))
+    assert sorted(r.track_name for r in top.collect()) == ["Up", "Up2"]
