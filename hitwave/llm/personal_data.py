@@ -2,18 +2,17 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers that match a strict pattern
 are always reported.  Generators with high recall also propose looser spans (numbers with
-any separators, addresses with a spelled-out at sign).  Boosted trees learn from the strict
-matches what format and context personal data has; candidates above a threshold that is
-calibrated on held-back candidates are added.
+any separators, addresses with a spelled-out at sign), several for one place if it could be of
+several kinds.  Boosted trees learn format and context from strict matches, as they are and
+rewritten in loose formats, against numbers in other contexts.
+Candidates above a threshold that is calibrated for precision are added.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +23,10 @@ from hitwave.llm.boosting import BoostedTrees
 from hitwave.llm.storage import WorkFolder
 
 KINDS = ("email", "ip", "card", "phone")
-#: Candidates that the trees learn from, at most, and the share of the loose ones among
-#: those held back that may score above the threshold.
+#: Candidates that the trees learn from, at most, and the share of those above the threshold
+#: that must be personal data, among the candidates held back.
 SAMPLE_ROWS = 20_000
-ADDED_SHARE = 0.02
+PRECISION = 0.98
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]+")
 _LOCAL_END = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -38,9 +37,11 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TRACE = re.compile(r"[0-9@]")
 _NUMBER = re.compile(r"(?<![0-9A-Za-z])[+(]?[0-9](?:[ ().-]{0,2}[0-9]){6,18}(?![0-9A-Za-z])")
 _SPELLED = re.compile(r"[A-Za-z0-9._%+-]{1,64} ?[(\[]at[)\]] ?[A-Za-z0-9-]{1,63}(?: ?(?:\.|[(\[]dot[)\]]) ?[A-Za-z0-9-]{1,63})+")
-_CONTEXT = re.compile(r"mail|phone|tel|call|fax|card|visa|addr|contact|\bip\b", re.IGNORECASE)
+_CONTEXT = re.compile(r"\b(?:e?-?mail|phone|tel\b|telephone|call|fax|card|visa|addr|contact|ip\b)", re.IGNORECASE)
 
 Span = tuple[int, int, int]
+FEATURES = 18
+CONTEXT_FEATURE = 14
 
 
 def passes_luhn(digits: str) -> bool:
@@ -75,14 +76,46 @@ def strict_spans(text: str) -> list[Span]:
 
 
 def loose_spans(text: str) -> list[Span]:
-    """Candidates of any format, which may overlap the strict spans."""
+    """Candidates of any format; a number that could be a phone or a card number is both."""
     found = [(0, *m.span()) for m in _SPELLED.finditer(text)] if "at)" in text or "at]" in text else []
     for m in _NUMBER.finditer(text):
         digits = sum(map(str.isdigit, m[0]))
-        found.append((1 if m[0].count(".") == 3 and digits < 13 else 2 if digits >= 13 else 3, *m.span()))
+        found += [(2, *m.span())] * (digits >= 13) + [(3, *m.span())] * (digits <= 15)
     return found
 
 
+def without(text: str, spans: list[Span]) -> str:
+    """The text with the spans blanked out, so that nothing found in it overlaps them."""
+    pieces, at = [], 0
+    for _, start, end in sorted(spans, key=lambda s: s[1]):
+        if end > at:
+            pieces += [text[at:start], "\0" * (end - max(start, at))]
+            at = end
+    return "".join([*pieces, text[at:]])
+
+
+def loosened(kind: int, own: str) -> str:
+    """A strict match in a looser format; which one depends on its length."""
+    if kind == 0:
+        return own.replace("@", " (at) " if len(own) % 2 else "[at]", 1)
+    digits = "".join(c for c in own if c in "0123456789")
+    if kind == 2:
+        return ("." if len(own) % 2 else "  ").join(digits[i : i + 4] for i in range(0, len(digits), 4))
+    local = digits[-10:]
+    return [own[1:], f"({local[:-7]}) {local[-7:-4]}-{local[-4:]}", f"{local[:-7]}-{local[-7:-4]}-{local[-4:]}"][int(digits[-1]) % 3] if len(local) == 10 else own[1:]
+
+
+def examples(text: str, strict: list[Span]) -> list[float]:
+    """Features of strict matches in place, as they are and loosened; addresses of machines have no loose form."""
+    described = []
+    for kind, start, end in strict:
+        if kind != 1:
+            before, after = text[max(0, start - 24) : start], text[end : end + 1]
+            for own in (text[start:end], loosened(kind, text[start:end])):
+                described += features(before + own + after, (kind, len(before), len(before) + len(own)))
+    return described
+
+
 def features(text: str, span: Span) -> list[float]:
     """Format and context of a candidate."""
     kind, start, end = span
@@ -97,54 +130,50 @@ def features(text: str, span: Span) -> list[float]:
     ]
 
 
-def apart_from(spans: list[Span], others: list[Span]) -> list[Span]:
-    """Spans that overlap none of the others; each is compared with one of them only."""
-    others = sorted(others, key=lambda o: o[1])
-    starts = [o[1] for o in others]
-    ends = list(accumulate((o[2] for o in others), max))
-    kept = []
-    for span in spans:
-        before = bisect_left(starts, span[2])
-        if not before or ends[before - 1] <= span[1]:
-            kept.append(span)
-    return kept
-
-
 def _listed(spans: list[Span]) -> str:
     return ",".join(f"{KINDS[k]}:{a}:{b}" for k, a, b in sorted(spans))
 
 
 def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Strict spans of each text, then the loose ones, each with its features."""
+    """Strict spans of each text, then the loose ones with their features, and examples to learn from."""
     for batch in batches:
-        sure, spans, described = [], [], []
+        sure, spans, described, learned = [], [], [], []
         for value in batch.column("text"):
             text = value.as_py() or ""
             strict, loose = [], []
             if _TRACE.search(text) or "at)" in text or "at]" in text:
                 strict = strict_spans(text)
-                loose = apart_from(loose_spans(text), strict)
+                loose = loose_spans(without(text, strict))
             sure.append(len(strict))
             spans.append([x for s in strict + loose for x in s])
-            described.append([x for s in strict + loose for x in features(text, s)])
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sure, pa.int32()), pa.array(spans, pa.list_(pa.int64())), pa.array(described, pa.list_(pa.float32()))], ["doc_id", "sure", "spans", "features"])
+            described.append([x for s in loose for x in features(text, s)])
+            learned.append(examples(text, strict))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sure, pa.int32()), pa.array(spans, pa.list_(pa.int64())), pa.array(described, pa.list_(pa.float32())), pa.array(learned, pa.list_(pa.float32()))], ["doc_id", "sure", "spans", "features", "examples"])
 
 
 def train_selector(candidates: DataFrame, sample_rows: int = SAMPLE_ROWS) -> tuple[BoostedTrees | None, float]:
-    """Trees and threshold learned from the strict matches and the other candidates."""
-    sample = candidates.filter("size(spans) > 0").orderBy(F.xxhash64("doc_id", "spans")).limit(sample_rows // 2).select("sure", "spans", "features").toArrow().to_pylist()
+    """Trees and threshold, learned from the examples and from numbers in other contexts.
+
+    The latter stand in texts without a strict match, with no word such as "phone" before them.
+    """
+    sample = candidates.filter("size(spans) > 0").orderBy(F.xxhash64("doc_id", "spans")).limit(sample_rows // 2).select("sure", "features", "examples").toArrow().to_pylist()
     x, y = [], []
     for row in sample:
-        n = len(row["spans"]) // 3
-        x += np.reshape(row["features"], (n, -1)).tolist()
-        y += [float(i < row["sure"]) for i in range(n)]
+        known = np.reshape(row["examples"] if row["sure"] else row["features"], (-1, FEATURES)).tolist()
+        if not row["sure"]:
+            known = [f for f in known if f[0] and not f[CONTEXT_FEATURE]]
+        x += known
+        y += [float(row["sure"] > 0)] * len(known)
     x, y = np.array(x[:sample_rows]), np.array(y[:sample_rows])
     if len(set(y.tolist())) < 2:
         return None, 1.0
     held = np.arange(len(y)) % 4 == 0
     trees = BoostedTrees().fit(x[~held], y[~held])
-    loose = trees.predict(x[held & (y == 0)])
-    return trees, max(float(np.quantile(loose, 1 - ADDED_SHARE)) if len(loose) else 1.0, 0.5)
+    score = trees.predict(x[held])
+    order = np.argsort(-score, kind="stable")
+    right = np.cumsum(y[held][order]) / np.arange(1, len(order) + 1)
+    precise = np.flatnonzero(right >= PRECISION)
+    return trees, max(float(score[order][precise[-1]]), 0.5) if len(precise) else 1.0
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -159,7 +188,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     work = WorkFolder(docs.sparkSession, "personal-data")
     picked = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
     kind = picked.schema["doc_id"].dataType.simpleString()
-    candidates = work.saved(picked.mapInArrow(_propose, f"doc_id {kind}, sure int, spans array<long>, features array<float>"))
+    candidates = work.saved(picked.mapInArrow(_propose, f"doc_id {kind}, sure int, spans array<long>, features array<float>, examples array<float>"))
     model = docs.sparkSession.sparkContext.broadcast(train_selector(candidates))
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,8 +199,10 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 spans = [tuple(row["spans"][i : i + 3]) for i in range(0, len(row["spans"]), 3)]
                 strict, more = spans[: row["sure"]], spans[row["sure"] :]
                 if more and trees:
-                    score = trees.predict(np.reshape(row["features"], (len(spans), -1))[len(strict) :])
-                    more = [s for s, p in zip(more, score, strict=True) if p > threshold]
+                    best = {}
+                    for (kind, *place), p in zip(more, trees.predict(np.reshape(row["features"], (-1, FEATURES))), strict=True):
+                        best[tuple(place)] = max(best.get(tuple(place), (threshold, -1)), (float(p), kind))
+                    more = [(kind, *place) for place, (_, kind) in best.items() if kind >= 0]
                 counts.append([sum(s[0] == k for s in strict) for k in range(len(KINDS))])
                 digest.append(hashlib.sha256(_listed(strict).encode()).hexdigest())
                 every.append(_listed(strict + (more if trees else [])))

@@ -115,6 +115,15 @@ def test_personal_data_spans(spark):
     assert found == {1: ("email:2:17,ip:19:26",), 2: ("card:0:19,phone:24:41",), 3: ("",), 4: ("",), 5: ("",)}
 
 
+def test_loose_formats_of_personal_data_are_added(spark):
+    """All addresses and numbers are made up for the test."""
+    rows = [(i, f"Call +1 555 01{i % 10}-{1000 + i} or mail ann{i}@mail.example.com today") for i in range(300)]
+    rows += [(i, f"Order {i * 7919 % 9_000_000 + 1_000_000} of part {i * 104_729 % 10**9:09} has shipped") for i in range(300, 600)]
+    odd = {600: "Call (555) 013-1234 or", 601: "or mail bob (at) mail.example.com today", 602: "Call +1 555 014-1234 10.20.30.40", 603: "Order 1234567 of part 123456789 has"}
+    found = results(find_personal_data(spark.createDataFrame(rows + [*odd.items()], "doc_id long, text string")), "n_phone", "spans")
+    assert [found[i] for i in odd] == [(0, "phone:5:19"), (0, "email:8:33"), (0, "ip:21:32,phone:5:20"), (0, "")]
+
+
 def test_secrets_of_one_owner_are_live_and_shared_ones_are_examples(spark):
     """All credentials are made up for the test."""
     own, shared = "Zx9Lk2Qw8Er7Ty6Ui5Op4As3", "Aa1Bb2Cc3Dd4Ee5Ff6Gg7Hh8"
