@@ -59,7 +59,7 @@ class CurrentChart:
                 return
             kept = self._version(before=batch_id).join(changed, ["country", "track_id"], "left_anti")
             charts = on_chart(kept.unionByName(changed))
-            write_version(charts.coalesce(1), self.path, batch_id)
+            write_version(charts.hint("rebalance"), self.path, batch_id)
         finally:
             changed.unpersist()
 

@@ -6,7 +6,9 @@ import datetime as dt
 import itertools
 import json
 import random
+from pathlib import Path
 
+import pytest
 from fixtures import SNAPSHOT_ROWS, responses, snapshot
 from hitwave import schemas
 from hitwave.plans import audits
@@ -27,6 +29,16 @@ def message(number: int, day: int, second: int, track, country, score, partition
     return partition, number, dt.datetime(2024, 3, day, 12, 0, second), json.dumps(value)
 
 
+@pytest.fixture
+def unmerged(spark):
+    """Small shuffle partitions stay apart, as large ones would."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.set(name, before)
+
+
 def test_collaborations_of_a_crowded_item_and_repeated_responses(spark):
     crowd = [f"x{k:03}" for k in range(120)]
     bodies = [body(item("t1", "B", "A", "A"), item("t1", "A", "B"), None, item(None, "A", "B")), body(item("t2", "A", "B", "C"), item("t3", *crowd)), "{broken"]
@@ -96,6 +108,15 @@ def test_current_chart_is_the_same_in_any_order_and_after_a_restart(spark, scrat
     assert {tuple(r) for r in batch.collect()} == expected
 
 
+def test_no_single_task_holds_the_whole_chart(spark, scratch, unmerged):
+    sent = [message(k, 1, k % 60, f"t{k}", "FR", 60) for k in range(200)]
+    spark.createDataFrame(sent, schemas.TRACK_MESSAGES).write.parquet(f"{scratch}/topic")
+    chart = CurrentChart(spark, f"{scratch}/chart", f"{scratch}/state")
+    chart.start(spark.readStream.schema(schemas.TRACK_MESSAGES).parquet(f"{scratch}/topic"), available_now=True).awaitTermination()
+    assert chart.read().count() == 200
+    assert len(list(Path(scratch, "chart").glob("version=*/*.parquet"))) > 1
+
+
 def _greedy(finds):
     """Plain greedy cover: finds by text to (text, new finds) in order."""
     seen, picked = set(), []
