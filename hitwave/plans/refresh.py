@@ -257,7 +257,7 @@ def hourly_refresh(
     publish_day(store.read(), as_of, topic)
     landed = responses.where(F.col("fetch_date") == F.lit(as_of))
     outcomes = market_outcomes(landed, result.batch, before, _day_counts(store, as_of))
-    outcomes = materialise(spark, outcomes.coalesce(1), f"{work_path}/outcomes")
+    outcomes = materialise(spark, outcomes.hint("rebalance"), f"{work_path}/outcomes")
     run = outcomes.select(F.lit(as_of).alias("fetch_date"), F.localtimestamp().alias("finished_at"), *REPORT_COLUMNS)
     run.write.mode("append").parquet(reports_path or f"{work_path}/refresh_reports")
     return outcomes

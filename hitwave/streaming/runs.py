@@ -65,12 +65,12 @@ class PublishRuns:
                 F.min("timestamp").alias("first"), F.max("timestamp").alias("last"),
                 F.count("*").alias("n_messages"), F.count_if(~F.col("valid")).alias("n_rejected"),
             )
-            write_version(counts.coalesce(1), f"{self.path}/minutes", batch_id)
+            write_version(counts.hint("rebalance"), f"{self.path}/minutes", batch_id)
             accepted = decoded.where("valid").select("minute", *MESSAGE_FIELDS).distinct()
             write_version(accepted, f"{self.path}/contents", batch_id)
         finally:
             decoded.unpersist()
-        write_version(self._runs(batch_id).coalesce(1), f"{self.path}/runs", batch_id)
+        write_version(self._runs(batch_id).hint("rebalance"), f"{self.path}/runs", batch_id)
 
     def _runs(self, batch_id: int) -> DataFrame:
         """All runs after a micro-batch; those without new messages keep their comparison."""

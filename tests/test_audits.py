@@ -164,3 +164,13 @@ def test_publish_runs_in_any_order_and_with_restarts(spark, scratch):
     after(monitor(), rows[1::2])
     assert after(monitor(), rows[::2]) == [(0, 240, 3, 0, 5), (361, 401, 3, 1, 4), (1000, 1000, 1, 0, 6)]
     assert after(monitor(), [late]) == [(0, 401, 7, 1, 2), (1000, 1000, 1, 0, 6)]
+
+
+def test_no_single_task_gathers_all_publish_runs(spark, scratch, unmerged):
+    sent = [(0, k, dt.datetime(2024, 1, 30, k // 3, k % 3 * 10), "{") for k in range(60)]
+    spark.createDataFrame(sent, schemas.TRACK_MESSAGES).write.parquet(f"{scratch}/topic")
+    monitor = PublishRuns(spark, f"{scratch}/runs", f"{scratch}/state", snapshot(spark, SNAPSHOT_ROWS))
+    monitor.start(spark.readStream.schema(schemas.TRACK_MESSAGES).parquet(f"{scratch}/topic"), available_now=True).awaitTermination()
+    assert monitor.read().count() == 60
+    for table in ("minutes", "runs"):
+        assert len(list(Path(scratch, "runs", table).glob("version=*/*.parquet"))) > 1
